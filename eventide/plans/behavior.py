@@ -249,7 +249,7 @@ BEHAVIOR_DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM user_behavior"
 HOT_ITEMS_EVENTS_SQL = """
 WITH v AS (SELECT TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) AS item_id,
                   (epoch_us(ts) // 1000 // 300000) * 300000 AS b
-           FROM events WHERE event_type = 'view'),
+           FROM events WHERE event_type = 'view' AND ts IS NOT NULL),
 c AS (SELECT b + 3600000 - k * 300000 AS window_end, item_id, count(*) AS view_count
       FROM v, range(0, 12) AS t(k) WHERE item_id IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY view_count DESC, item_id) AS rank,

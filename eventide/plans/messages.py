@@ -256,3 +256,18 @@ HOT_ITEMS_LATE_MESSAGES_SQL = f"""
 SELECT topic, partition, "offset", user_id, item_id, ts, m - t AS lag_ms
 FROM ({_MARKED_SQL}) WHERE behavior = 'pv' AND (t // 300000) * 300000 + 3600000 <= m
 """
+
+KAFKA_RAW_STRINGS_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, decode(value) AS value
+FROM behavior_messages
+"""
+
+# Exact record text: fields in fixed order, no spaces, null category or behaviour left out.
+PUBLISH_BEHAVIOR_TO_TOPIC_SQL = """
+SELECT 'behavior_events' AS topic, NULL::BLOB AS key,
+       encode('{"user_id":' || user_id || ',"item_id":' || item_id ||
+              CASE WHEN category_id IS NULL THEN '' ELSE ',"category_id":' || category_id END ||
+              CASE WHEN behavior IS NULL THEN '' ELSE ',"behavior":' || to_json(behavior) END ||
+              ',"ts":' || ts || '}') AS value
+FROM user_behavior
+"""
