@@ -57,3 +57,10 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def seed_table(df: DataFrame, path: str, key: str) -> None:
     """Create a keyed table from existing rows (partitioned by ``key``)."""
     df.write.mode("overwrite").partitionBy(key).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
