@@ -18,8 +18,8 @@ def _col(c) -> Column:
 
 
 def seconds_to_millis(c) -> Column:
-    """Epoch seconds to epoch milliseconds."""
-    return _col(c) * F.lit(MS_PER_SECOND)
+    """Epoch seconds to epoch milliseconds (null when the result would not fit a BIGINT)."""
+    return F.try_multiply(_col(c).cast("long"), F.lit(MS_PER_SECOND))
 
 
 def millis_to_seconds(c) -> Column:

@@ -30,7 +30,10 @@ def read_csv_with_status(spark: SparkSession, path: str, schema: T.StructType =
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType = BEHAVIOR) -> tuple[DataFrame, DataFrame]:
     """(rows that fit ``schema``, quarantined raw lines) from one declared-schema read."""
-    df = read_csv_with_status(spark, path, schema).cache()
+    # Parse once and save the parsed rows under the checkpoint folder; both outputs
+    # read the saved rows (Spark does not fill the raw-line column of a scan that
+    # reads nothing else).
+    df = read_csv_with_status(spark, path, schema).checkpoint(eager=True)
     names = [f.name for f in schema.fields]
     good = df.where(F.col(CORRUPT).isNull()).select(*names)
     bad = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"))
