@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from eventide.functions import bind_once
 from eventide.functions.parsing import INTEGER_TEXT
 
 # Field names: snake_case first, then the camelCase spelling accepted in its place.
@@ -61,8 +62,7 @@ def decode_behavior(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``value_col`` may be BINARY (UTF-8) or STRING.
     """
-    v = F.try_parse_json(F.col(value_col).cast("string"))
-    df = messages.withColumn("_v", v)
+    df = bind_once(messages, "_v", F.try_parse_json(F.col(value_col).cast("string")))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     uid, iid, cat, beh, ts = (_pick(v, f) for f in ("user_id", "item_id", "category_id", "behavior", "ts"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from eventide.functions import bind_once
 from eventide.functions.text import NON_WORD, WHITE_SPACE
 from eventide.functions.timefmt import parse_log_time_millis
 
@@ -52,7 +53,7 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     time; it is read as UTC and the zone token is kept but not applied.
     """
     tokens = split_drop_trailing(F.lower(F.col(value_col)), WHITE_SPACE)
-    parsed = lines.withColumn("_tok", tokens)
+    parsed = bind_once(lines, "_tok", tokens)
     event_time = parse_log_time_millis(F.get(F.col("_tok"), 3))
     parsed = parsed.withColumn("event_time", event_time)
     ok = (F.size("_tok") >= 7) & F.col("event_time").isNotNull()
@@ -80,7 +81,7 @@ def parse_behavior_words(lines: DataFrame, value_col: str = "value") -> DataFram
     record (behavior = token 3); every other line is rejected.
     """
     tok = split_drop_trailing(F.col(value_col), NON_WORD)
-    p = lines.withColumn("_tok", tok)
+    p = bind_once(lines, "_tok", tok)
     p = (p.withColumn("user_id", strict_long(F.get(F.col("_tok"), 0)))
           .withColumn("item_id", strict_long(F.get(F.col("_tok"), 1)))
           .withColumn("category_id", strict_int(F.get(F.col("_tok"), 2)))
@@ -103,7 +104,7 @@ def parse_roster(students: DataFrame, scores: DataFrame) -> DataFrame:
     nothing is trimmed. Integer fields must be an optional minus sign and digits.
     """
     def fields(df):
-        return df.withColumn("_f", split_drop_trailing(F.lower(F.col("line")), ","))
+        return bind_once(df, "_f", split_drop_trailing(F.lower(F.col("line")), ","))
 
     st = fields(students)
     st = st.select(

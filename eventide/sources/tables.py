@@ -11,17 +11,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` under ``base_dir`` with its declared schema.
 
     The declared schema lets Parquet prune columns and push filters; columns a
-    job never selects are never read.
+    job never selects are never read. With ``spread``, an input that splits
+    into fewer scan tasks than the cluster has cores (a few unsplittable files)
+    is dealt round-robin across the cores, so per-row parsing and decoding run
+    in parallel; a large table already splits into many tasks and is read as is.
     """
     reader = spark.read
     schema = TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
