@@ -103,8 +103,13 @@ def behavior_mix_hourly(behavior: DataFrame) -> DataFrame:
 
 
 def behavior_ordered_by_user(behavior: DataFrame) -> DataFrame:
-    """The whole table in ascending user_id order (a range-partitioned global sort)."""
-    return behavior.orderBy("user_id")
+    """The whole table in ascending user_id order (a range-partitioned global sort).
+
+    Rows of one user may come in any order, so ts and item_id break ties: the
+    range partitioner can then split a very heavy user across several tasks
+    instead of sorting all of that user's rows in one.
+    """
+    return behavior.orderBy("user_id", "ts", "item_id")
 
 
 def behavior_distinct_rows(behavior: DataFrame) -> DataFrame:
