@@ -50,30 +50,50 @@ def _prior_blocks(blocks: DataFrame, keys: list[str], block: str, value: str, ou
         _COMBINE[how](F.col("_in_sb"), F.col("_before_sb"))).alias(out))
 
 
+def save_for_reuse(df: DataFrame) -> DataFrame:
+    """Save ``df`` under the session's checkpoint folder and read it back, cutting its lineage.
+
+    The scan needs its input twice (per row, then per block); saving the
+    narrow rows once avoids scanning and parsing the raw input twice more.
+    Without a checkpoint folder the input is recomputed instead.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
+
+
 def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order: Sequence[str],
-                      keys: Sequence[str] = (), how: str = "max", inclusive: bool = False) -> DataFrame:
+                      keys: Sequence[str] = (), how: str = "max", inclusive: bool = False,
+                      materialize: bool = False) -> DataFrame:
     """Add ``out``: ``how`` ('max', 'min' or 'sum') of ``value`` over the key's rows up to each row.
 
     Rows are ordered by ``block`` (a non-decreasing function of the arrival
     order), then by ``order``, which must make the order total within a key.
     ``inclusive`` counts the row itself; otherwise only rows strictly before it
-    (null when there are none).
+    (null when there are none). ``materialize`` saves the input once (see
+    ``save_for_reuse``) when it is expensive to recompute.
     """
     keys = list(keys)
     agg = _AGG[how]
     df = df.withColumn("_blk", block)
+    if materialize:
+        df = save_for_reuse(df)
     end = 0 if inclusive else -1
     w = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    df = df.withColumn("_in_blk", agg(value).over(w))
-    blocks = df.groupBy(*keys, "_blk").agg(agg(value).alias("_blk_tot"))
+    whole = Window.partitionBy(*keys, "_blk")
+    df = df.withColumn("_in_blk", agg(value).over(w)).withColumn("_blk_all", agg(value).over(whole))
+    # Block totals are read from the windowed rows, which are already partitioned
+    # by block, so the input is scanned once and its shuffle is reused.
+    blocks = df.groupBy(*keys, "_blk").agg(F.max("_blk_all").alias("_blk_tot"))
     prior = _prior_blocks(blocks, keys, "_blk", "_blk_tot", "_before_blk", how)
     both_null = F.col("_in_blk").isNull() & F.col("_before_blk").isNull()
     result = F.when(both_null, None).otherwise(_COMBINE[how](F.col("_in_blk"), F.col("_before_blk")))
     return (df.join(prior, [*keys, "_blk"])
               .withColumn(out, result)
-              .drop("_blk", "_in_blk", "_before_blk"))
+              .drop("_blk", "_in_blk", "_blk_all", "_before_blk"))
 
 
-def max_before(df: DataFrame, value: str, out: str, block: Column, order: Sequence[str]) -> DataFrame:
+def max_before(df: DataFrame, value: str, out: str, block: Column, order: Sequence[str],
+               materialize: bool = True) -> DataFrame:
     """The largest ``value`` over all rows strictly before each row, in arrival order."""
-    return running_aggregate(df, value, out, block, order, how="max", inclusive=False)
+    return running_aggregate(df, value, out, block, order, how="max", inclusive=False, materialize=materialize)

@@ -39,7 +39,10 @@ def test_hot_items_sample(spark):
     for r in out:
         by_end[r.window_end].append((r.rank, r.item_id, r.view_count))
     assert len(out) == 62 and len(by_end) == 24
-    end = lambda minutes: (T0 + minutes * 60) * 1000
+
+    def end(minutes):
+        return (T0 + minutes * 60) * 1000
+
     assert sorted(by_end[end(5)]) == [(1, 1715, 2), (2, 2244074, 2), (3, 3611281, 1)]
     assert sorted(by_end[end(10)]) == [(1, 1715, 3), (2, 2244074, 3), (3, 3611281, 2), (4, 1256540, 1)]
     assert sorted(by_end[end(65)]) == [(1, 1715, 2), (2, 1256540, 1), (3, 2244074, 1), (4, 3611281, 1)]
