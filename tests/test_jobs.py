@@ -260,3 +260,28 @@ def test_async_enrich_order_timeout_and_failure(spark):
     with pytest.raises(Exception, match="lookup failed"):
         async_enrich(df, fail, ["value"], "value long, key string").collect()
     assert LookupTimeout
+
+
+def test_topic_copies_round_trip(spark):
+    import json
+
+    msgs = read_table(spark, os.path.join(data_root(), "sf0.01"), "behavior_messages")
+    decoded = {(r.partition, r.offset): r for r in messages.decode(msgs).collect()}
+    copies = messages.topic_copy(messages.decode(msgs)).collect()
+    assert len(copies) == len(decoded)
+    for c in copies:
+        src = decoded[(c.source_partition, c.source_offset)]
+        assert c.topic == "behavior_events_copy" and c.key is None and c.timestamp == src.timestamp
+        expected = {"userId": src.user_id, "itemId": src.item_id, "behavior": src.behavior, "ts": src.ts}
+        if src.category_id is not None:
+            expected["categoryId"] = src.category_id
+        assert json.loads(bytes(c.value).decode("utf-8")) == expected
+    sink = messages.partitioned_copy(messages.decode(msgs)).collect()
+    assert len(sink) == len(decoded)
+    for c in sink:
+        src = decoded[(c.source_partition, c.source_offset)]
+        assert c.topic == "behavior_events_sink" and c.partition == 0 and c.key is None
+        expected = {"user_id": src.user_id, "item_id": src.item_id, "behavior": src.behavior, "ts": src.ts}
+        if src.category_id is not None:
+            expected["category_id"] = src.category_id
+        assert json.loads(bytes(c.value).decode("utf-8")) == expected
