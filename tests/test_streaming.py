@@ -120,3 +120,33 @@ def test_student_score_streams(spark, scratch):
         else:
             assert total == r.cnt
     assert total == 195
+
+
+def test_grade_salary_stream_join_fixture(spark, scratch):
+    from eventide.schemas import GRADE, SALARY
+    from eventide.streaming import feeds as feed_stream
+    import datetime as dt
+
+    def at(sec):
+        return dt.datetime(2026, 3, 2, 0, 0, 0) + dt.timedelta(seconds=sec)
+
+    _feed(spark, f"{scratch}/g", [[("n", v, at(v))] for v in (1, 2, 10)], GRADE)
+    _feed(spark, f"{scratch}/s", [[("n", v, at(v))] for v in (9, 11)], SALARY)
+    _run(spark, lambda: feed_stream.start_grade_salary_join(
+        spark, stream_files(spark, f"{scratch}/g", GRADE), stream_files(spark, f"{scratch}/s", SALARY),
+        f"{scratch}/out", f"{scratch}/ck", size="10 seconds", delay="10 seconds", available_now=True))
+    got = sorted((r.grade, r.salary) for r in read_batches(spark, f"{scratch}/out").collect())
+    assert got == [(1, 9), (2, 9), (10, 11)]
+
+
+def test_enrich_stream_counts(spark, scratch):
+    from eventide.schemas import BEHAVIOR
+    from eventide.streaming import enrich as enrich_stream
+
+    _feed(spark, f"{scratch}/in", [[(u, 1, 1, "pv", 1) for u in range(0, 50)], [(u, 1, 1, "pv", 1) for u in range(50, 100)]],
+          BEHAVIOR)
+    _run(spark, lambda: enrich_stream.start_enrich_key_counts(
+        spark, stream_files(spark, f"{scratch}/in", BEHAVIOR, max_files_per_trigger=1), f"{scratch}/out",
+        f"{scratch}/ck", available_now=True))
+    got = {r.key: r.cnt for r in enrich_stream.latest_key_counts(spark, f"{scratch}/out").collect()}
+    assert got == {f"key-{i}": 10 for i in range(10)}
