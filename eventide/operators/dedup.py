@@ -15,8 +15,14 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def one_per_position(df: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
-    """Keep one row per message position; copies at one position are identical."""
-    return df.dropDuplicates(list(position))
+    """Keep one row per message position.
+
+    Copies delivered at one position are identical rows, so a plain
+    ``distinct`` keeps exactly one per position. It plans as a hash aggregate
+    with map-side combine even when rows carry binary payloads, where keeping
+    the first row per position would need a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], seq: str) -> DataFrame:
