@@ -52,9 +52,9 @@ def method_routes(events: DataFrame) -> DataFrame:
                   .select("line_id", "route", "ip", "event_time", "type", "url"))
 
 
-def write_method_routes(events: DataFrame, path: str) -> None:
+def write_method_routes(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the main and side outputs as two tables, route=main and route=side, in one pass."""
-    method_routes(events).write.mode("overwrite").partitionBy("route").parquet(path)
+    method_routes(events).write.mode(mode).partitionBy("route").parquet(path)
 
 
 def with_watermark(events: DataFrame, delay_ms: int = LOG_DELAY_MS, block: int = LINE_BLOCK) -> DataFrame:

@@ -55,8 +55,8 @@ def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 
 def seed_table(df: DataFrame, path: str, key: str) -> None:
-    """Create a keyed table from existing rows (partitioned by ``key``)."""
-    df.write.mode("overwrite").partitionBy(key).parquet(path)
+    """Create a new keyed table from existing rows (partitioned by ``key``); an existing path is an error."""
+    df.write.mode("errorifexists").partitionBy(key).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -285,3 +285,12 @@ def test_topic_copies_round_trip(spark):
         if src.category_id is not None:
             expected["category_id"] = src.category_id
         assert json.loads(bytes(c.value).decode("utf-8")) == expected
+
+
+def test_method_routes_written_as_two_tables(spark, scratch):
+    base = "10.0.0.1 - - 17/05/2015:10:05:01 +0000 {} /x"
+    events = access_log.access_log_parse(_lines(spark, [base.format(m) for m in ("GET", "POST", "HEAD", "get")]))
+    access_log.write_method_routes(events, f"{scratch}/routes")
+    main = spark.read.parquet(f"{scratch}/routes/route=main").collect()
+    side = spark.read.parquet(f"{scratch}/routes/route=side").collect()
+    assert [r.line_id for r in main] == [1] and sorted(r.line_id for r in side) == [0, 3]
