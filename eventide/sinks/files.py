@@ -46,7 +46,9 @@ def upsert_partitions(updates: DataFrame, path: str, key: str) -> None:
     overwrite, so only the partitions of updated keys are rewritten and a
     replayed write leaves the table unchanged.
     """
-    (updates.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Keyed upserts carry one row per key: gather each key's rows into one task
+    # so that every replaced partition is written as a single file.
+    (updates.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(key).parquet(path))
 
 

@@ -28,9 +28,14 @@ def start_hourly_traffic_upsert(spark: SparkSession, messages: DataFrame, landed
         *POSITION, "user_id", hour_label_of_seconds("ts").alias("dt"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(POSITION)
-        rows.write.mode("overwrite").partitionBy("dt").parquet(f"{landed.rstrip('/')}/batch_id={batch_id}")
-        touched = rows.select("dt").distinct()
+        # A message's hour follows from its content, so deduplicating on (dt,
+        # position) after partitioning by dt needs one shuffle, and each hour of
+        # the micro-batch lands as one file.
+        rows = batch.repartition("dt").dropDuplicates(["dt", *POSITION])
+        batch_path = f"{landed.rstrip('/')}/batch_id={batch_id}"
+        rows.write.mode("overwrite").partitionBy("dt").parquet(batch_path)
+        # The hours this batch touched, read back from what it landed (no second decode).
+        touched = spark.read.parquet(batch_path).select("dt").distinct()
         history = spark.read.parquet(landed).join(touched, "dt", "left_semi")
         hours = (history.dropDuplicates(POSITION).groupBy("dt")
                         .agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv")))
