@@ -93,3 +93,11 @@ def millis_to_timestamp(epoch_ms) -> Column:
 
 def timestamp_to_millis(ts) -> Column:
     return F.unix_millis(_col(ts))
+
+
+def stamp_arrival(df, column: str = "arrived_at"):
+    """Give rows an arrival-time attribute: keep ``column`` when the source supplies one
+    (ingestion time), else stamp the processing time of the micro-batch."""
+    if column in df.columns:
+        return df
+    return df.withColumn(column, F.current_timestamp())

@@ -150,3 +150,23 @@ def test_enrich_stream_counts(spark, scratch):
         f"{scratch}/ck", available_now=True))
     got = {r.key: r.cnt for r in enrich_stream.latest_key_counts(spark, f"{scratch}/out").collect()}
     assert got == {f"key-{i}": 10 for i in range(10)}
+
+
+def test_user_sum_fold_stream_equals_batch(spark, scratch):
+    from eventide.plans import messages as batch_messages
+    from eventide.streaming import folds
+
+    def msg(off, user, behavior, sec):
+        value = f'{{"user_id":{user},"item_id":1,"behavior":"{behavior}","ts":{BASE_S + sec}}}'.encode()
+        return ("behavior_events", 0, off, None, None, bytearray(value))
+    batches = [[msg(0, 9223372036854775807, "pv", 1), msg(1, 5, "pv", 2)],
+               [msg(1, 5, "pv", 2), msg(2, 9223372036854775807, "pv", 3), msg(3, 4, "PV", 4)]]
+    rows = [dict(zip(MESSAGE.fieldNames(), r)) for b in batches for r in b]
+    _feed(spark, f"{scratch}/in", batches, MESSAGE)
+    _run(spark, lambda: folds.start_user_sum_by_type(
+        spark, stream_files(spark, f"{scratch}/in", MESSAGE, max_files_per_trigger=1), f"{scratch}/out",
+        f"{scratch}/ck", available_now=True))
+    got = sorted((r.behavior, int(r.user_id_sum), r.messages) for r in folds.latest_totals(spark, f"{scratch}/out").collect())
+    expected = sorted((r.behavior, int(r.user_id_sum), r.messages) for r in batch_messages.user_sum_by_type(
+        batch_messages.decode(spark.createDataFrame([tuple(r.values()) for r in rows], MESSAGE))).collect())
+    assert got == expected == [("PV", 4, 1), ("pv", 2 * 9223372036854775807 + 5, 3)]
