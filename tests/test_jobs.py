@@ -294,3 +294,15 @@ def test_method_routes_written_as_two_tables(spark, scratch):
     main = spark.read.parquet(f"{scratch}/routes/route=main").collect()
     side = spark.read.parquet(f"{scratch}/routes/route=side").collect()
     assert [r.line_id for r in main] == [1] and sorted(r.line_id for r in side) == [0, 3]
+
+
+def test_user_aggregate_matches_builtin_count(spark):
+    from eventide.operators.user_aggregate import CountAggregate, window_aggregate
+    from eventide.operators.windows import sliding_counts
+
+    ub = read_table(spark, os.path.join(data_root(), "sf0.001"), "user_behavior").where("behavior = 'pv'")
+    ub = ub.withColumn("t_ms", F.col("ts") * 1000)
+    got = window_aggregate(ub, "t_ms", 3_600_000, 300_000, ["item_id"], ["user_id"], CountAggregate(),
+                           "view_count long")
+    expected = sliding_counts(ub, ["item_id"], "t_ms", 3_600_000, 300_000, count_col="view_count")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
