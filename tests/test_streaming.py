@@ -170,3 +170,20 @@ def test_user_sum_fold_stream_equals_batch(spark, scratch):
     expected = sorted((r.behavior, int(r.user_id_sum), r.messages) for r in batch_messages.user_sum_by_type(
         batch_messages.decode(spark.createDataFrame([tuple(r.values()) for r in rows], MESSAGE))).collect())
     assert got == expected == [("PV", 4, 1), ("pv", 2 * 9223372036854775807 + 5, 3)]
+
+
+def test_top_n_on_event_time_timer(spark, scratch):
+    from eventide.streaming import keyed_timer
+
+    schema = "window_end long, item_id long, view_count long"
+    w1, w2, w3 = 300_000, 600_000, 900_000
+    batches = [[(w1, 1, 5), (w1, 2, 7), (w1, 3, 7)], [(w1, 4, 1), (w1, 5, 9), (w2, 1, 2)], [(w3, 9, 1)]]
+    _feed(spark, f"{scratch}/in", batches, schema)
+    from pyspark.sql import types as T
+    counts = stream_files(spark, f"{scratch}/in", T._parse_datatype_string(schema), max_files_per_trigger=1)
+    _run(spark, lambda: keyed_timer.start_top_n_on_timer(spark, counts, f"{scratch}/out", f"{scratch}/ck", n=4,
+                                                         available_now=True))
+    out = read_batches(spark, f"{scratch}/out").orderBy("window_end", "rank").collect()
+    assert [(r.window_end, r.rank, r.item_id, r.view_count) for r in out if r.window_end == w1] == [
+        (w1, 1, 5, 9), (w1, 2, 2, 7), (w1, 3, 3, 7), (w1, 4, 1, 5)]
+    assert [(r.item_id, r.view_count) for r in out if r.window_end == w2] == [(1, 2)]
