@@ -31,13 +31,14 @@ _COMBINE = {
 }
 
 
-def _prior_blocks(blocks: DataFrame, keys: list[str], block: str, value: str, out: str, how: str) -> DataFrame:
+def _prior_blocks(blocks: DataFrame, keys: list[str], block: str, value: str, out: str, how: str,
+                  super_block: int = SUPER_BLOCK) -> DataFrame:
     """For each (keys, block) row, the aggregate of ``value`` over the key's earlier blocks (null for none)."""
     agg = _AGG[how]
     if keys:
         w = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
         return blocks.select(*keys, block, agg(value).over(w).alias(out))
-    sb = blocks.withColumn("_sb", F.floor(F.col(block) / SUPER_BLOCK))
+    sb = blocks.withColumn("_sb", F.floor(F.col(block) / F.lit(super_block)))
     within = Window.partitionBy("_sb").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     sb = sb.withColumn("_in_sb", agg(value).over(within))
     supers = sb.groupBy("_sb").agg(agg(value).alias("_sb_tot"))
@@ -64,7 +65,7 @@ def save_for_reuse(df: DataFrame) -> DataFrame:
 
 def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order: Sequence[str],
                       keys: Sequence[str] = (), how: str = "max", inclusive: bool = False,
-                      materialize: bool = False) -> DataFrame:
+                      materialize: bool = False, super_block: int = SUPER_BLOCK) -> DataFrame:
     """Add ``out``: ``how`` ('max', 'min' or 'sum') of ``value`` over the key's rows up to each row.
 
     Rows are ordered by ``block`` (a non-decreasing function of the arrival
@@ -85,7 +86,7 @@ def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order:
     # Block totals are read from the windowed rows, which are already partitioned
     # by block, so the input is scanned once and its shuffle is reused.
     blocks = df.groupBy(*keys, "_blk").agg(F.max("_blk_all").alias("_blk_tot"))
-    prior = _prior_blocks(blocks, keys, "_blk", "_blk_tot", "_before_blk", how)
+    prior = _prior_blocks(blocks, keys, "_blk", "_blk_tot", "_before_blk", how, super_block)
     both_null = F.col("_in_blk").isNull() & F.col("_before_blk").isNull()
     result = F.when(both_null, None).otherwise(_COMBINE[how](F.col("_in_blk"), F.col("_before_blk")))
     return (df.join(prior, [*keys, "_blk"])
@@ -94,6 +95,7 @@ def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order:
 
 
 def max_before(df: DataFrame, value: str, out: str, block: Column, order: Sequence[str],
-               materialize: bool = True) -> DataFrame:
+               materialize: bool = True, super_block: int = SUPER_BLOCK) -> DataFrame:
     """The largest ``value`` over all rows strictly before each row, in arrival order."""
-    return running_aggregate(df, value, out, block, order, how="max", inclusive=False, materialize=materialize)
+    return running_aggregate(df, value, out, block, order, how="max", inclusive=False, materialize=materialize,
+                             super_block=super_block)

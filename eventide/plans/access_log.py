@@ -65,22 +65,23 @@ def with_watermark(events: DataFrame, delay_ms: int = LOG_DELAY_MS, block: int =
 
 
 def sliding_counts_with_lateness(events: DataFrame, size_ms: int = LOG_WINDOW_MS, slide_ms: int = LOG_SLIDE_MS,
-                                 delay_ms: int = LOG_DELAY_MS, lateness_ms: int = LOG_LATENESS_MS) -> DataFrame:
+                                 delay_ms: int = LOG_DELAY_MS, lateness_ms: int = LOG_LATENESS_MS,
+                                 block: int = LINE_BLOCK) -> DataFrame:
     """Final window counts of the streaming job, evaluated exactly per row.
 
     A row counts in each of its windows not yet expired under the watermark it
     arrived with; the result is every window as if all had fired at the end.
     """
-    marked = with_watermark(events, delay_ms)
+    marked = with_watermark(events, delay_ms, block)
     counts = counted_window_counts(marked, [], "event_time", "watermark", size_ms, slide_ms, lateness_ms,
                                    count_col="event_count")
     return as_timestamps(counts, "window_start", "window_end")
 
 
 def late_rows(events: DataFrame, size_ms: int = LOG_WINDOW_MS, slide_ms: int = LOG_SLIDE_MS,
-              delay_ms: int = LOG_DELAY_MS, lateness_ms: int = LOG_LATENESS_MS) -> DataFrame:
+              delay_ms: int = LOG_DELAY_MS, lateness_ms: int = LOG_LATENESS_MS, block: int = LINE_BLOCK) -> DataFrame:
     """Rows too late for every window they belong to, with the watermark they met."""
-    marked = with_watermark(events, delay_ms)
+    marked = with_watermark(events, delay_ms, block)
     return (marked.where(is_late(F.col("event_time"), F.col("watermark"), size_ms, slide_ms, lateness_ms))
                   .select("line_id", "ip", "event_time", "type", "url", "watermark"))
 
