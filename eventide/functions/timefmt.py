@@ -87,12 +87,6 @@ def parse_log_time_millis(text) -> Column:
     return F.when(shaped, F.unix_millis(instant))
 
 
-def millis_to_timestamp(epoch_ms) -> Column:
-    return F.timestamp_millis(_col(epoch_ms))
-
-
-def timestamp_to_millis(ts) -> Column:
-    return F.unix_millis(_col(ts))
 
 
 def stamp_arrival(df, column: str = "arrived_at"):

@@ -7,8 +7,6 @@ duplicates output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 CSV_WRITE_OPTIONS = {
@@ -52,9 +50,6 @@ def upsert_partitions(updates: DataFrame, path: str, key: str) -> None:
             .partitionBy(key).parquet(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
 
 def seed_table(df: DataFrame, path: str, key: str) -> None:
     """Create a new keyed table from existing rows (partitioned by ``key``); an existing path is an error."""

@@ -30,11 +30,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
-
-
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` as a stream with its declared schema."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))

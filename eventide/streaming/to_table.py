@@ -39,3 +39,18 @@ def start_messages_to_table(spark: SparkSession, messages: DataFrame, target: st
     rows = decoded_positions(messages, dedup_delay)
     return start(rows.writeStream.foreachBatch(lambda df, bid: write(df, target, bid)), checkpoint,
                  trigger_seconds, available_now)
+
+
+def start_raw_strings(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
+                      dedup_delay: str = "1 hour", trigger_seconds: float | None = None,
+                      available_now: bool = False):
+    """Consume the topic as text (invalid UTF-8 replaced), one row per position.
+
+    With the Kafka source, a new checkpoint starts from the earliest offset and
+    positions are committed with every micro-batch.
+    """
+    text = messages.select("topic", "partition", "offset", "timestamp",
+                           F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
+    unique = text.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+    return start(unique.writeStream.foreachBatch(lambda df, bid: write_batch(df, target, bid)), checkpoint,
+                 trigger_seconds, available_now)

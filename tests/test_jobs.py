@@ -306,3 +306,29 @@ def test_user_aggregate_matches_builtin_count(spark):
                            "view_count long")
     expected = sliding_counts(ub, ["item_id"], "t_ms", 3_600_000, 300_000, count_col="view_count")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_small_column_jobs(spark, scratch):
+    from eventide.functions.parsing import parse_roster
+    from eventide.functions.timefmt import millis_to_seconds, stamp_arrival
+    from eventide.sources.files import scan_text_lines
+    from eventide.streaming.roster import split_pairs
+
+    # Truncating division toward zero, as integer division of epoch milliseconds does.
+    got = [r.s for r in spark.createDataFrame([(1999,), (-1999,), (0,)], "ms long")
+           .select(millis_to_seconds("ms").alias("s")).collect()]
+    assert got == [1, -1, 0]
+    stamped = stamp_arrival(spark.createDataFrame([(1,)], "x int"))
+    assert stamped.first().arrived_at is not None
+    kept = spark.createDataFrame([(1, None)], "x int, arrived_at timestamp")
+    assert stamp_arrival(kept).first().arrived_at is None
+    with open(f"{scratch}/lines.txt", "w") as fh:
+        fh.write("a b\n\nc\n")
+    assert [r.value for r in scan_text_lines(spark, f"{scratch}/lines.txt").collect()] == ["a b", "", "c"]
+    pairs = spark.createDataFrame([((1, "name:1"), (0, None, 1, 2))],
+                                  "student struct<id:int,name:string>, score struct<id:int,name:string,sid:int,score:int>")
+    st, sc = split_pairs(pairs)
+    assert st.columns == ["id", "name"] and sc.columns == ["id", "name", "sid", "score"]
+    parsed = parse_roster(spark.createDataFrame([(1, None, "7,a"), (2, None, "x,b")], ROSTER_LINE),
+                          spark.createDataFrame([(3, None, "1,m,7")], ROSTER_LINE))
+    assert sorted(r.seq for r in roster.roster_quarantine(parsed).collect()) == [2, 3]

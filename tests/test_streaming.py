@@ -187,3 +187,45 @@ def test_top_n_on_event_time_timer(spark, scratch):
     assert [(r.window_end, r.rank, r.item_id, r.view_count) for r in out if r.window_end == w1] == [
         (w1, 1, 5, 9), (w1, 2, 2, 7), (w1, 3, 3, 7), (w1, 4, 1, 5)]
     assert [(r.item_id, r.view_count) for r in out if r.window_end == w2] == [(1, 2)]
+
+
+def test_windowed_word_count_and_raw_strings_streams(spark, scratch):
+    import datetime as dt
+
+    from eventide.streaming import to_table
+
+    def at(sec):
+        return dt.datetime(2026, 3, 2, 0, 0, 0) + dt.timedelta(seconds=sec)
+
+    _feed(spark, f"{scratch}/w", [[(1, at(1), "A a,"), (2, at(4), "a")], [(3, at(6), "a")], [(4, at(30), "z")]], LINE)
+    _run(spark, lambda: word_stream.start_windowed_word_count(
+        spark, stream_files(spark, f"{scratch}/w", LINE, max_files_per_trigger=1), f"{scratch}/wout",
+        f"{scratch}/wck", available_now=True))
+    got = sorted((r.window_start.second, r.word, r.cnt) for r in read_batches(spark, f"{scratch}/wout").collect())
+    assert got == [(0, "a", 2), (0, "a,", 1), (5, "a", 1)]
+
+    # Made-up message bytes, including an invalid UTF-8 sequence and a repeated position.
+    msgs = [[("t", 0, 0, at(1), None, bytearray(b"ok")), ("t", 0, 1, at(2), None, bytearray(b"\xffx"))],
+            [("t", 0, 1, at(2), None, bytearray(b"\xffx")), ("t", 0, 2, at(3), None, None)]]
+    _feed(spark, f"{scratch}/m", msgs, MESSAGE)
+    _run(spark, lambda: to_table.start_raw_strings(
+        spark, stream_files(spark, f"{scratch}/m", MESSAGE, max_files_per_trigger=1), f"{scratch}/mout",
+        f"{scratch}/mck", available_now=True))
+    got = sorted((r.offset, r.value) for r in read_batches(spark, f"{scratch}/mout").collect())
+    assert got == [(0, "ok"), (1, "�x"), (2, None)]
+
+
+def test_student_score_window_join_stream(spark, scratch):
+    import datetime as dt
+
+    def at(sec):
+        return dt.datetime(2026, 3, 2, 0, 0, 0) + dt.timedelta(seconds=sec)
+
+    _feed(spark, f"{scratch}/st", [[(1, at(1), "11,foo")], [(4, at(12), "11,bar")], [(9, at(60), "99,z")]], ROSTER_LINE)
+    _feed(spark, f"{scratch}/sc", [[(2, at(3), "100,math,11,97")], [(3, at(11), "101,math,11,98")],
+                                   [(10, at(61), "102,x,99,1")]], ROSTER_LINE)
+    _run(spark, lambda: roster_stream.start_student_score_window_join(
+        spark, stream_files(spark, f"{scratch}/st", ROSTER_LINE), stream_files(spark, f"{scratch}/sc", ROSTER_LINE),
+        f"{scratch}/out", f"{scratch}/ck", available_now=True))
+    got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/out").select("id", "name", "eid", "score").collect())
+    assert got == [(11, "bar", 101, 98), (11, "foo", 100, 97), (99, "z", 102, 1)]
