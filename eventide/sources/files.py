@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from eventide.schemas import BEHAVIOR
+from eventide.session import checkpoint_root
 
 CORRUPT = "_corrupt_record"
 # A marker no field holds: only an unquoted empty field reads as null, while a
@@ -33,6 +34,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType = BEHAVI
     # Parse once and save the parsed rows under the checkpoint folder; both outputs
     # read the saved rows (Spark does not fill the raw-line column of a scan that
     # reads nothing else).
+    checkpoint_root(spark)  # a clear error when no shared checkpoint folder is named
     df = read_csv_with_status(spark, path, schema).checkpoint(eager=True)
     names = [f.name for f in schema.fields]
     good = df.where(F.col(CORRUPT).isNull()).select(*names)

@@ -21,21 +21,29 @@ def jdbc_scan(spark: SparkSession, url: str, query: str, properties: dict | None
     return reader.load()
 
 
-def jdbc_poll(spark: SparkSession, url: str, query: str, on_snapshot, interval_s: int = 10,
-              properties: dict | None = None, checkpoint: str | None = None):
-    """Re-read ``query`` in full every ``interval_s`` seconds and hand each snapshot to ``on_snapshot``.
-
-    A one-row-per-tick rate source drives the polls; each micro-batch reads
-    the table once and calls ``on_snapshot(snapshot_df, poll_id)`` with
-    consecutive poll ids from 0. A failed read raises and stops the query.
+def poll_snapshots(spark: SparkSession, read_snapshot, on_snapshot, interval_s: int = 10,
+                   checkpoint: str | None = None):
+    """Call ``read_snapshot()`` every ``interval_s`` seconds and hand each snapshot to ``on_snapshot``.
+
+    A one-row-per-tick rate source drives the polls; each micro-batch reads the
+    source once and calls ``on_snapshot(snapshot_df, poll_id)`` with the
+    snapshot tagged by ``poll_id``, consecutive from 0 across restarts of the
+    same checkpoint. A failed read raises and stops the query.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def poll(_tick: DataFrame, batch_id: int) -> None:
-        snapshot = jdbc_scan(spark, url, query, properties)
+        snapshot = read_snapshot()
         on_snapshot(snapshot.withColumn("poll_id", F.lit(batch_id).cast("long")), batch_id)
 
     writer = ticks.writeStream.foreachBatch(poll).trigger(processingTime=f"{interval_s} seconds")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def jdbc_poll(spark: SparkSession, url: str, query: str, on_snapshot, interval_s: int = 10,
+              properties: dict | None = None, checkpoint: str | None = None):
+    """Re-read ``query`` in full every ``interval_s`` seconds (see ``poll_snapshots``)."""
+    return poll_snapshots(spark, lambda: jdbc_scan(spark, url, query, properties), on_snapshot, interval_s,
+                          checkpoint)

@@ -229,3 +229,24 @@ def test_student_score_window_join_stream(spark, scratch):
         f"{scratch}/out", f"{scratch}/ck", available_now=True))
     got = sorted(tuple(r) for r in read_batches(spark, f"{scratch}/out").select("id", "name", "eid", "score").collect())
     assert got == [(11, "bar", 101, 98), (11, "foo", 100, 97), (99, "z", 102, 1)]
+
+
+def test_poll_snapshots_labels_consecutive_full_polls(spark, scratch):
+    from eventide.schemas import BEHAVIOR
+    from eventide.sinks.files import write_batch
+    from eventide.sources.jdbc import poll_snapshots
+
+    rows = [(1, 2, None, "pv", 3), (1, 2, None, "pv", 3), (4, 5, 6, None, 7)]
+    spark.createDataFrame(rows, BEHAVIOR).write.parquet(f"{scratch}/src")
+    q = poll_snapshots(spark, lambda: spark.read.parquet(f"{scratch}/src"),
+                       lambda df, pid: write_batch(df, f"{scratch}/polls", pid), interval_s=1,
+                       checkpoint=f"{scratch}/ck")
+    time.sleep(6)
+    q.stop()
+    polls = read_batches(spark, f"{scratch}/polls")
+    ids = sorted({r.poll_id for r in polls.select("poll_id").collect()})
+    assert len(ids) >= 2 and ids == list(range(len(ids)))
+    for pid in ids:
+        got = sorted((tuple(r) for r in polls.where(F.col("poll_id") == pid)
+                      .select("user_id", "item_id", "category_id", "behavior", "ts").collect()), key=repr)
+        assert got == sorted(rows, key=repr)
