@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.timefmt import floor_to
+from eventide.operators.windows import fanout_partitions
 
 
 def live_window_count(t_ms: Column, wm: Column, size_ms: int, slide_ms: int, lateness_ms: int) -> Column:
@@ -38,6 +39,9 @@ def counted_window_counts(df: DataFrame, keys: Sequence[str], t_ms: str, wm: str
     reduced = (df.select(*keys, floor_to(F.col(t_ms), slide_ms).alias("_bucket"), n.alias("_live"))
                  .where(F.col("_live") > 0)
                  .groupBy(*keys, "_bucket", "_live").agg(F.count(F.lit(1)).alias("_n")))
+    if keys:
+        # As in windows.sliding_counts: fan out after gathering by key, in an explicit partition count.
+        reduced = reduced.repartition(fanout_partitions(df), *keys)
     starts = F.sequence(F.col("_bucket") - (F.col("_live") - 1) * F.lit(slide_ms), F.col("_bucket"),
                         F.lit(slide_ms))
     out = (reduced.select(*keys, "_n", F.explode(starts).alias("window_start"))

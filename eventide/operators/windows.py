@@ -8,7 +8,8 @@ Counting in sliding windows is done in two aggregation steps: rows are first
 counted per (key, slide bucket), which collapses repeats and hot keys before
 any fan-out, and only those partial counts are expanded into their windows and
 summed. The expansion therefore multiplies the number of distinct
-(key, bucket) pairs, not the number of input rows.
+(key, bucket) pairs, not the number of input rows, and it runs after the
+partial counts are gathered by key, so the expanded rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 from eventide.functions.timefmt import floor_to
 
 
+def fanout_partitions(df: DataFrame) -> int:
+    """Partitions for a stage whose output is much larger than its input: the session's shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def window_starts(t_ms: Column, size_ms: int, slide_ms: int) -> Column:
     """Array of the starts of every sliding window containing ``t_ms``."""
     if size_ms % slide_ms:
@@ -38,6 +44,14 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], t_ms: str, size_ms: int,
     bucketed = df.select(*keys, floor_to(F.col(t_ms), slide_ms).alias("_bucket"),
                          (F.col(weight) if weight else F.lit(1)).alias("_w"))
     partial = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_n"))
+    if keys:
+        # Gather each key's bucket counts (one row per key and bucket) in one task:
+        # the fan-out into windows and the per-window sum then run in that task
+        # with no second shuffle, since hash partitioning on the keys already
+        # clusters (window, keys). The partition count is explicit so that
+        # adaptive execution, seeing only the small pre-fan-out input, does not
+        # coalesce the fan-out into a few tasks.
+        partial = partial.repartition(fanout_partitions(df), *keys)
     starts = F.sequence(F.col("_bucket") - F.lit(size_ms - slide_ms), F.col("_bucket"), F.lit(slide_ms))
     expanded = partial.select(*keys, "_n", F.explode(starts).alias("window_start"))
     out = expanded.groupBy("window_start", *keys).agg(F.sum("_n").cast("long").alias(count_col))
