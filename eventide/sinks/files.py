@@ -61,3 +61,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def write_additions(changes: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Consume one micro-batch of a changelog: keep the additions, ignore the retractions."""
+    write_batch(changes.where("is_add").drop("is_add"), path, batch_id, fmt)

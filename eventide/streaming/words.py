@@ -54,17 +54,19 @@ def _changes(word_key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def start_word_count_changelog(spark: SparkSession, lines: DataFrame, target: str, checkpoint: str,
-                               trigger_seconds: float | None = None, available_now: bool = False):
+                               trigger_seconds: float | None = None, available_now: bool = False,
+                               write=write_batch):
     """Write (is_add, word, cnt) changes: a retraction of the old count before each new count.
 
     Changes are grouped per micro-batch; within a batch a word's retraction
-    (step 0) precedes its addition (step 1).
+    (step 0) precedes its addition (step 1). ``write(df, target, batch_id)``
+    writes a micro-batch; ``sinks.files.write_additions`` keeps only additions.
     """
     words = explode_tokens(lines, whitespace_tokens("value", lower=False))
     changes = words.groupBy("word").applyInPandasWithState(
         _changes, CHANGELOG_SCHEMA, "cnt long", "append", GroupStateTimeout.NoTimeout)
     return start(changes.writeStream.outputMode("append").foreachBatch(
-        lambda df, bid: write_batch(df, target, bid)), checkpoint, trigger_seconds, available_now)
+        lambda df, bid: write(df, target, bid)), checkpoint, trigger_seconds, available_now)
 
 
 def start_windowed_word_count(spark: SparkSession, lines: DataFrame, target: str, checkpoint: str,

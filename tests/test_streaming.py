@@ -250,3 +250,14 @@ def test_poll_snapshots_labels_consecutive_full_polls(spark, scratch):
         got = sorted((tuple(r) for r in polls.where(F.col("poll_id") == pid)
                       .select("user_id", "item_id", "category_id", "behavior", "ts").collect()), key=repr)
         assert got == sorted(rows, key=repr)
+
+
+def test_additions_sink_keeps_new_counts_only(spark, scratch):
+    from eventide.sinks.files import write_additions
+
+    _feed(spark, f"{scratch}/in", [[(1, None, "x y x")], [(2, None, "x")]], LINE)
+    _run(spark, lambda: word_stream.start_word_count_changelog(
+        spark, stream_files(spark, f"{scratch}/in", LINE, max_files_per_trigger=1), f"{scratch}/out",
+        f"{scratch}/ck", available_now=True, write=write_additions))
+    rows = sorted((r.batch_id, r.word, r.cnt) for r in read_batches(spark, f"{scratch}/out").collect())
+    assert rows == [(0, "x", 2), (0, "y", 1), (1, "x", 3)]
