@@ -261,3 +261,28 @@ def test_additions_sink_keeps_new_counts_only(spark, scratch):
         f"{scratch}/ck", available_now=True, write=write_additions))
     rows = sorted((r.batch_id, r.word, r.cnt) for r in read_batches(spark, f"{scratch}/out").collect())
     assert rows == [(0, "x", 2), (0, "y", 1), (1, "x", 3)]
+
+
+def test_continuous_word_count_equals_batch_across_restart(spark, scratch):
+    import os
+
+    from eventide.plans import words as batch_words
+    from eventide.sources.tables import read_table
+
+    from .conftest import data_root
+
+    lines = read_table(spark, os.path.join(data_root(), "sf0.01"), "word_lines", spread=False)
+    first, later = lines.where("line_id % 2 = 0"), lines.where("line_id % 2 = 1")
+    first.repartition(3).write.parquet(f"{scratch}/in")
+
+    def run():
+        _run(spark, lambda: word_stream.start_continuous_word_count(
+            spark, stream_files(spark, f"{scratch}/in", LINE, max_files_per_trigger=2), f"{scratch}/out",
+            f"{scratch}/ck", available_now=True))
+
+    run()
+    later.repartition(3).write.mode("append").parquet(f"{scratch}/in")
+    run()
+    streamed = {r.word: r.cnt for r in word_stream.latest_counts(spark, f"{scratch}/out").collect()}
+    batch = {r.word: r.cnt for r in batch_words.continuous_word_count_final(lines).collect()}
+    assert streamed == batch
