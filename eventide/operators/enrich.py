@@ -1,9 +1,10 @@
 """Enrichment through a slow external lookup, with bounded concurrency per task.
 
 ``async_enrich`` runs inside ``mapInPandas``: every task keeps at most
-``capacity`` lookups in flight on a thread pool, waits at most ``timeout_s`` for
-each, and either yields results in input order (``ordered=True``) or as they
-complete. A lookup that raises or times out fails the task, so Spark retries it
+``capacity`` lookups in flight on a thread pool (each thread works through a
+chunk of rows one lookup at a time), fails when any lookup runs longer than
+``timeout_s``, and either yields results in input order (``ordered=True``) or
+chunk by chunk as they complete. A lookup that raises or times out fails the task, so Spark retries it
 and, when retries run out, fails the job; a partial result is never written.
 
 A lookup takes the row's input values as a tuple and returns a list of output
@@ -13,6 +14,7 @@ tuples (zero, one or many rows per input row).
 from __future__ import annotations
 
 import concurrent.futures as cf
+import time
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 
@@ -26,30 +28,87 @@ class LookupTimeout(RuntimeError):
     pass
 
 
-def _run(rows: Iterator[tuple], lookup: Lookup, capacity: int, timeout_s: float, ordered: bool):
-    with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
-        inflight: deque = deque()
+CHUNK_ROWS = 128
+
+
+class _Worker:
+    """Runs lookups one after another over chunks of rows, recording when each call started."""
 
-        def drain_one():
+    def __init__(self, lookup: Lookup):
+        self.lookup = lookup
+        self.started: float | None = None
+
+    def run(self, rows: list) -> list:
+        out: list = []
+        for row in rows:
+            self.started = time.monotonic()
+            out.extend(self.lookup(row))
+            self.started = None
+        return out
+
+
+def _run(rows: Iterator[tuple], lookup: Lookup, capacity: int, timeout_s: float, ordered: bool):
+    """Yield lookup results with at most ``capacity`` lookups in flight.
+
+    Each of ``capacity`` threads works through one chunk of rows at a time, so
+    no more than ``capacity`` calls run at once. A watchdog checks every worker's
+    current call and fails as soon as one has run longer than ``timeout_s``.
+    """
+    workers = [_Worker(lookup) for _ in range(capacity)]
+    free = deque(workers)
+    inflight: deque = deque()
+
+    def check_timeouts():
+        now = time.monotonic()
+        for w in workers:
+            started = w.started
+            if started is not None and now - started > timeout_s:
+                raise LookupTimeout(f"lookup exceeded {timeout_s} s")
+
+    def finish(fut, worker):
+        free.append(worker)
+        return fut.result()
+
+    def drain_one():
+        while True:
             if ordered:
-                fut = inflight.popleft()
+                fut, worker = inflight[0]
+                done = fut.done() or cf.wait([fut], timeout=0.2)[0]
+                if done:
+                    inflight.popleft()
+                    return finish(fut, worker)
             else:
-                done, _ = cf.wait(inflight, timeout=timeout_s, return_when=cf.FIRST_COMPLETED)
-                if not done:
-                    raise LookupTimeout(f"no lookup finished within {timeout_s} s")
-                fut = done.pop()
-                inflight.remove(fut)
-            try:
-                return fut.result(timeout=timeout_s)
-            except cf.TimeoutError as exc:
-                raise LookupTimeout(f"lookup exceeded {timeout_s} s") from exc
-
+                done, _ = cf.wait([f for f, _ in inflight], timeout=0.2, return_when=cf.FIRST_COMPLETED)
+                if done:
+                    fut = done.pop()
+                    for i, (f, worker) in enumerate(inflight):
+                        if f is fut:
+                            del inflight[i]
+                            return finish(fut, worker)
+            check_timeouts()
+
+    pool = cf.ThreadPoolExecutor(max_workers=capacity)
+    try:
+        chunk: list = []
         for row in rows:
-            if len(inflight) >= capacity:
+            chunk.append(row)
+            if len(chunk) < CHUNK_ROWS:
+                continue
+            if not free:
+                yield from drain_one()
+            worker = free.popleft()
+            inflight.append((pool.submit(worker.run, chunk), worker))
+            chunk = []
+        if chunk:
+            if not free:
                 yield from drain_one()
-            inflight.append(pool.submit(lookup, row))
+            worker = free.popleft()
+            inflight.append((pool.submit(worker.run, chunk), worker))
         while inflight:
             yield from drain_one()
+    finally:
+        # A failed or timed-out lookup fails the task; do not wait for hung calls.
+        pool.shutdown(wait=False, cancel_futures=True)
 
 
 def async_enrich(df: DataFrame, lookup: Lookup, input_cols: Sequence[str], output_schema: str,

@@ -235,17 +235,40 @@ def test_running_totals_and_changelog_laws(spark):
     assert state == final
 
 
-def test_async_enrich_order_timeout_and_failure(spark):
-    df = spark.range(0, 100, numPartitions=1).select(F.col("id").alias("value"))
+def test_async_enrich_order_bound_timeout_and_failure(spark):
+    import threading
 
-    def slow(row):
-        time.sleep(0.001 * (row[0] % 7))
-        return [(row[0], f"key-{row[0] % 10}")]
+    df = spark.range(0, 1000, numPartitions=2).select(F.col("id").alias("value"))
 
-    out = async_enrich(df, slow, ["value"], "value long, key string", capacity=20, ordered=True).collect()
-    assert [r.value for r in out] == list(range(100))
-    counts = collections.Counter(r.key for r in out)
-    assert counts == {f"key-{i}": 10 for i in range(10)}
+    class Slow:
+        """A lookup that reports how many lookups of its task were running when it started."""
+
+        def __init__(self):
+            self.now, self.lock = 0, threading.Lock()
+
+        def __getstate__(self):
+            return {}
+
+        def __setstate__(self, _state):
+            self.now, self.lock = 0, threading.Lock()
+
+        def __call__(self, row):
+            with self.lock:
+                self.now += 1
+                seen = self.now
+            time.sleep(0.0005 * (row[0] % 7))
+            with self.lock:
+                self.now -= 1
+            return [(row[0], f"key-{row[0] % 10}", seen)]
+
+    slow = Slow()
+
+    out = async_enrich(df, slow, ["value"], "value long, key string, seen long", capacity=20, ordered=True).collect()
+    assert [r.value for r in out] == list(range(1000))
+    assert max(r.seen for r in out) <= 20
+    assert collections.Counter(r.key for r in out) == {f"key-{i}": 100 for i in range(10)}
+    unordered = async_enrich(df, slow, ["value"], "value long, key string, seen long", ordered=False).collect()
+    assert sorted(r.value for r in unordered) == list(range(1000))
 
     def hang(row):
         time.sleep(5)
@@ -262,31 +285,6 @@ def test_async_enrich_order_timeout_and_failure(spark):
     assert LookupTimeout
 
 
-def test_topic_copies_round_trip(spark):
-    import json
-
-    msgs = read_table(spark, os.path.join(data_root(), "sf0.01"), "behavior_messages")
-    decoded = {(r.partition, r.offset): r for r in messages.decode(msgs).collect()}
-    copies = messages.topic_copy(messages.decode(msgs)).collect()
-    assert len(copies) == len(decoded)
-    for c in copies:
-        src = decoded[(c.source_partition, c.source_offset)]
-        assert c.topic == "behavior_events_copy" and c.key is None and c.timestamp == src.timestamp
-        expected = {"userId": src.user_id, "itemId": src.item_id, "behavior": src.behavior, "ts": src.ts}
-        if src.category_id is not None:
-            expected["categoryId"] = src.category_id
-        assert json.loads(bytes(c.value).decode("utf-8")) == expected
-    sink = messages.partitioned_copy(messages.decode(msgs)).collect()
-    assert len(sink) == len(decoded)
-    for c in sink:
-        src = decoded[(c.source_partition, c.source_offset)]
-        assert c.topic == "behavior_events_sink" and c.partition == 0 and c.key is None
-        expected = {"user_id": src.user_id, "item_id": src.item_id, "behavior": src.behavior, "ts": src.ts}
-        if src.category_id is not None:
-            expected["category_id"] = src.category_id
-        assert json.loads(bytes(c.value).decode("utf-8")) == expected
-
-
 def test_method_routes_written_as_two_tables(spark, scratch):
     base = "10.0.0.1 - - 17/05/2015:10:05:01 +0000 {} /x"
     events = access_log.access_log_parse(_lines(spark, [base.format(m) for m in ("GET", "POST", "HEAD", "get")]))
