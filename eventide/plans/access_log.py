@@ -112,6 +112,19 @@ def hot_urls(events: DataFrame, n: int = 4, size_ms: int = 3_600_000, slide_ms:
     return ranked.select("window_end", "rank", "url", "requests")
 
 
+def top_ips_hourly(events: DataFrame, n: int = 4) -> DataFrame:
+    """Top ``n`` client ips by requests in each UTC hour of event time, ties by ip (code point order).
+
+    A single heavy client is counted per (hour, ip) with map-side partial
+    aggregation before any shuffle, and the ranking keeps at most ``n`` rows
+    per hour and task before the shuffle by hour.
+    """
+    counts = tumbling_counts(events, ["ip"], "event_time", 3_600_000, count_col="requests")
+    ranked = top_n_per_group(counts, ["window_start"], [F.col("requests").desc(), F.col("ip")], n)
+    return as_timestamps(ranked, "window_start").select(
+        F.col("window_start").alias("hour_start"), "rank", "ip", "requests")
+
+
 def hourly_pv_uv(events: DataFrame) -> DataFrame:
     """Per UTC hour of event time: requests (all methods) and exact distinct ips."""
     return (events.select(utc_hour_label("event_time").alias("dt"), "ip")
@@ -157,6 +170,10 @@ def hot_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_urls(access_log_parse(_lines(spark, base_dir)))
 
 
+def top_ips_hourly_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return top_ips_hourly(access_log_parse(_lines(spark, base_dir)))
+
+
 def access_log_hourly_pv_uv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_pv_uv(access_log_parse(_lines(spark, base_dir)))
 
@@ -241,3 +258,11 @@ ACCESS_LOG_HOURLY_PV_UV_SQL = f"""
 SELECT strftime(make_timestamp(event_time * 1000), '%Y-%m-%d %H:00') AS dt, count(*) AS pv, count(DISTINCT ip) AS uv
 FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY 1
 """
+
+TOP_IPS_HOURLY_SQL = f"""
+WITH c AS (SELECT make_timestamp((event_time // 3600000) * 3600000000) AS hour_start, ip, count(*) AS requests
+           FROM ({ACCESS_LOG_PARSE_SQL}) GROUP BY 1, 2),
+r AS (SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY requests DESC, ip) AS INTEGER) AS rank,
+             ip, requests FROM c)
+SELECT * FROM r WHERE rank <= 4
+"""
