@@ -89,8 +89,11 @@ def score_total_changelog(valid: DataFrame, block: int = SEQ_BLOCK) -> DataFrame
     steps = contrib.groupBy("at").agg(F.sum("score").alias("delta"), F.count(F.lit(1)).alias("n"))
     blocked = F.floor(F.col("at") / F.lit(block))
     steps = running_aggregate(steps, "delta", "total", blocked, ["at"], how="sum", inclusive=True)
-    steps = running_aggregate(steps, "n", "earlier", blocked, ["at"], how="sum", inclusive=False)
-    first = F.col("earlier").isNull()
+    # Every step carries at least one score, so the first change is the earliest step;
+    # its position is a one-row aggregate attached to every step.
+    earliest = steps.agg(F.min("at").alias("_first_at")).withColumn("_one", F.lit(1))
+    steps = steps.withColumn("_one", F.lit(1)).join(F.broadcast(earliest), "_one").drop("_one")
+    first = F.col("at") == F.col("_first_at")
     rows = steps.where(first | (F.col("delta") != 0)).select("at", F.explode(F.array(
         F.struct(F.lit(0).alias("o"), F.lit(False).alias("is_add"), (F.col("total") - F.col("delta")).alias("cnt"),
                  (~first).alias("keep")),
