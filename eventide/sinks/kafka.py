@@ -27,9 +27,14 @@ def _frame(records: DataFrame) -> DataFrame:
     return records.select(*cols)
 
 
+def kafka_frame(records: DataFrame) -> DataFrame:
+    """The columns Spark's Kafka sink writes, with the source position and time as headers."""
+    return _frame(_with_position_headers(records))
+
+
 def publish(records: DataFrame, bootstrap_servers: str, options: dict | None = None) -> None:
     """Write a bounded frame of records; the topic comes from the ``topic`` column."""
-    writer = _frame(_with_position_headers(records)).write.format("kafka").option(
+    writer = kafka_frame(records).write.format("kafka").option(
         "kafka.bootstrap.servers", bootstrap_servers).option("includeHeaders", "true")
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -38,7 +43,7 @@ def publish(records: DataFrame, bootstrap_servers: str, options: dict | None = N
 
 def publish_stream(records: DataFrame, bootstrap_servers: str, checkpoint: str, options: dict | None = None):
     """Continuously publish a streaming frame of records; returns the running query."""
-    writer = (_frame(_with_position_headers(records)).writeStream.format("kafka")
+    writer = (kafka_frame(records).writeStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("includeHeaders", "true")
               .option("checkpointLocation", checkpoint))

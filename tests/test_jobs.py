@@ -330,3 +330,15 @@ def test_small_column_jobs(spark, scratch):
     parsed = parse_roster(spark.createDataFrame([(1, None, "7,a"), (2, None, "x,b")], ROSTER_LINE),
                           spark.createDataFrame([(3, None, "1,m,7")], ROSTER_LINE))
     assert sorted(r.seq for r in roster.roster_quarantine(parsed).collect()) == [2, 3]
+
+
+def test_kafka_record_frames_carry_source_position(spark):
+    from eventide.sinks.kafka import kafka_frame
+
+    msgs = read_table(spark, os.path.join(data_root(), "sf0.01"), "behavior_messages")
+    records = kafka_frame(messages.topic_copy(messages.decode(msgs)))
+    assert records.columns == ["topic", "key", "value", "headers"]
+    row = records.first()
+    headers = {h.key: bytes(h.value).decode() for h in row.headers}
+    assert set(headers) == {"source_partition", "source_offset", "source_timestamp"}
+    assert all(v.lstrip("-").isdigit() for v in headers.values())
