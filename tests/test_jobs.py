@@ -138,8 +138,9 @@ def test_window_join_fixture(spark):
     assert got == [(1, 9), (2, 9), (10, 11)]
 
 
-def test_frequent_words_within_bounds(spark):
-    lines = read_table(spark, os.path.join(data_root(), "sf0.01"), "word_lines")
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_frequent_words_within_bounds(spark, table_set):
+    lines = read_table(spark, os.path.join(data_root(), table_set), "word_lines")
     exact = {r.word: r.cnt for r in words.word_count(lines).collect()}
     n = sum(exact.values())
     got = {r.word: r.est_cnt for r in words.frequent_words_approx(lines).collect()}
@@ -152,8 +153,9 @@ def test_frequent_words_within_bounds(spark):
         assert abs(est - exact[w]) <= 0.0005 * n
 
 
-def test_hourly_uv_estimate_bounds(spark):
-    ub = read_table(spark, os.path.join(data_root(), "sf0.01"), "user_behavior")
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_hourly_uv_estimate_bounds(spark, table_set):
+    ub = read_table(spark, os.path.join(data_root(), table_set), "user_behavior")
     exact = {r.dt: (r.pv, r.uv) for r in behavior.hourly_pv_uv(ub).collect()}
     for r in behavior.hourly_uv_approx(ub).collect():
         pv, uv = exact[r.dt]
