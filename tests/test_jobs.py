@@ -219,8 +219,9 @@ def test_csv_round_trip_and_quarantine(spark, scratch):
     assert good.count() == len(rows) and [r.line for r in bad.collect()] == ["1,2,x,pv,4"]
 
 
-def test_running_totals_and_changelog_laws(spark):
-    lines = read_table(spark, os.path.join(data_root(), "sf0.01"), "word_lines")
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_running_totals_and_changelog_laws(spark, table_set):
+    lines = read_table(spark, os.path.join(data_root(), table_set), "word_lines")
     totals = words.word_running_totals(lines)
     per_word = totals.groupBy("word").agg(F.max("running_cnt").alias("m"), F.count(F.lit(1)).alias("n"),
                                           F.countDistinct("running_cnt").alias("d"))
@@ -344,3 +345,18 @@ def test_kafka_record_frames_carry_source_position(spark):
     headers = {h.key: bytes(h.value).decode() for h in row.headers}
     assert set(headers) == {"source_partition", "source_offset", "source_timestamp"}
     assert all(v.lstrip("-").isdigit() for v in headers.values())
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_score_total_changelog_folds_to_the_total(spark, table_set):
+    base = os.path.join(data_root(), table_set)
+    total = roster.student_latest_score_total_job(spark, base).first().cnt
+    value = None
+    for r in roster.student_score_total_changelog_job(spark, base).collect():
+        if r.is_add:
+            assert value is None
+            value = r.cnt
+        else:
+            assert value == r.cnt
+            value = None
+    assert value == total
