@@ -69,8 +69,8 @@ def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order:
     """Add ``out``: ``how`` ('max', 'min' or 'sum') of ``value`` over the key's rows up to each row.
 
     Rows are ordered by ``block`` (a non-decreasing function of the arrival
-    order), then by ``order``, which must make the order total within a key.
-    ``inclusive`` counts the row itself; otherwise only rows strictly before it
+    order), then by ``order``, which must make the order total within a key;
+    key values must be non-null. ``inclusive`` counts the row itself; otherwise only rows strictly before it
     (null when there are none). ``materialize`` saves the input once (see
     ``save_for_reuse``) when it is expensive to recompute.
     """
@@ -83,8 +83,9 @@ def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order:
     w = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     whole = Window.partitionBy(*keys, "_blk")
     df = df.withColumn("_in_blk", agg(value).over(w)).withColumn("_blk_all", agg(value).over(whole))
-    # Block totals are read from the windowed rows, which are already partitioned
-    # by block, so the input is scanned once and its shuffle is reused.
+    # Block totals are read from the windowed rows. The optimizer still plans this
+    # branch from the input, so with ``materialize`` both branches read the saved
+    # rows rather than scanning and parsing the source again.
     blocks = df.groupBy(*keys, "_blk").agg(F.max("_blk_all").alias("_blk_tot"))
     prior = _prior_blocks(blocks, keys, "_blk", "_blk_tot", "_before_blk", how, super_block)
     both_null = F.col("_in_blk").isNull() & F.col("_before_blk").isNull()
