@@ -50,3 +50,14 @@ def test_small_inputs_are_spread_large_inputs_are_not(spark):
     df = read_table(spark, _base(), "user_behavior")
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert "RoundRobinPartitioning" not in _plan(read_table(spark, _base(), "user_behavior", spread=False))
+
+
+def test_arrival_scans_never_gather_rows_in_one_task(spark):
+    from eventide.plans import access_log, words
+
+    unkeyed = _plan(access_log.access_log_sliding_counts_job(spark, _base()))
+    # Only the super-block totals (one row per 4096 blocks) meet in a single partition.
+    assert unkeyed.count("SinglePartition") == 1
+    assert re.search(r"Exchange\s*\nInput \[2\]: \[_sb#\d+L, _sb_tot#\d+L\]\s*\nArguments: SinglePartition", unkeyed)
+    keyed = _plan(words.word_running_totals_job(spark, _base()))
+    assert "SinglePartition" not in keyed
