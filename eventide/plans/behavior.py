@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.timefmt import hour_label_of_seconds, seconds_to_millis, utc_millis_text
+from eventide.functions.timefmt import hour_label_of_seconds, seconds_to_millis, utc_hour_label, utc_millis_text
 from eventide.operators.ranking import render_ranking, top_n_per_group
 from eventide.operators.windows import sliding_counts
 from eventide.sources.tables import read_table
@@ -147,7 +147,6 @@ def hot_items_events(events: DataFrame, n: int = TOP_N) -> DataFrame:
 
 def hourly_pv_uv_events(events: DataFrame) -> DataFrame:
     """Hourly pv (all rows) and exact distinct users over the event table."""
-    from eventide.functions.timefmt import utc_hour_label
     return (events.select(utc_hour_label(F.unix_millis("ts")).alias("dt"), "user_id")
                   .groupBy("dt").agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv")))
 
