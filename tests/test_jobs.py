@@ -360,3 +360,20 @@ def test_score_total_changelog_folds_to_the_total(spark, table_set):
             assert value == r.cnt
             value = None
     assert value == total
+
+
+def test_time_labels_ignore_the_session_time_zone(spark):
+    from eventide.functions.timefmt import hour_label_of_seconds, parse_log_time_millis, utc_millis_text
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2026-03-08 07:30 UTC is 02:30 New York wall-clock time, inside its daylight-saving gap.
+        df = spark.createDataFrame([(1772955000,)], "ts long").select(
+            hour_label_of_seconds("ts").alias("dt"),
+            utc_millis_text(F.col("ts") * 1000).alias("txt"),
+            parse_log_time_millis(F.lit("08/03/2026:07:30:00")).alias("ms"))
+        row = df.first()
+        assert (row.dt, row.txt, row.ms) == ("2026-03-08 07:00", "2026-03-08 07:30:00.000", 1772955000000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
