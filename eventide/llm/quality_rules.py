@@ -19,6 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.columns import compute_once
 from eventide.sources.tables import table_path
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -128,7 +129,7 @@ def judge(docs: DataFrame, rules: Mapping[str, Column] | None = None,
         kept = kept.when(rules[name], False)
     return measured.withColumn("base_failed", base_failed()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        kept.otherwise(True).alias("kept"))
+        compute_once(kept.otherwise(True)).alias("kept"))
 
 
 def keep_good(docs: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
@@ -141,7 +142,7 @@ def keep_good(docs: DataFrame, rules: Mapping[str, Column] | None = None) -> Dat
     failed = F.when(base_failed(), True)
     for name in names:
         failed = failed.when(rules[name], True)
-    return measured.where(~failed.otherwise(False)).select("doc_id.*")
+    return measured.select("doc_id", compute_once(failed.otherwise(False)).alias("failed")).where("not failed").select("doc_id.*")
 
 
 def quality_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
