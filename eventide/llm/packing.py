@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -50,6 +51,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
+        self.model = self.tokenizer.model
         self.marks = {mark: self._encode([chr(mark)])[0] for mark in b".,"}
         self.words: dict[bytes, bytes] = {b"": b""}
 
@@ -66,7 +68,12 @@ class WordEncoder:
             # What stands before a last full stop or comma, if that is a letter.
             stems = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
             whole = [word for word in new.difference(stems).union(stems.values()) if word not in known]
-            known.update(zip(whole, self._encode([word.decode("utf-8") for word in whole])))
+            # Normalising and splitting leave a word of the letters a-z as it is.
+            for word in filter(bytes.isalpha, whole):
+                ids = [token.id for token in self.model.tokenize(word.decode("ascii"))]
+                known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            others = [word for word in whole if not word.isalpha()]
+            known.update(zip(others, self._encode([word.decode("utf-8") for word in others])))
             known.update((word, known[stem] + self.marks[word[-1]]) for word, stem in stems.items())
         return b"".join(map(known.__getitem__, words))
 
