@@ -62,7 +62,14 @@ def decode_behavior(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``value_col`` may be BINARY (UTF-8) or STRING.
     """
-    df = bind_once(messages, "_v", F.try_parse_json(F.col(value_col).cast("string")))
+    text = F.col(value_col).cast("string")
+    # Parsers stop at the end of the first value. In a list before a hash of the
+    # text, the text must be exactly one value for the hash to come second and last.
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))))
+    df = bind_once(messages, "_l", listed)
+    alone = (F.try_variant_get("_l", "$[1]", "long") == mark) & F.variant_get("_l", "$[2]", "variant").isNull()
+    df = bind_once(df, "_v", F.when(alone, F.variant_get("_l", "$[0]", "variant"))).drop("_l")
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     uid, iid, cat, beh, ts = (_pick(v, f) for f in ("user_id", "item_id", "category_id", "behavior", "ts"))

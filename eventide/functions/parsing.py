@@ -12,7 +12,8 @@ from eventide.functions import bind_once
 from eventide.functions.text import NON_WORD, WHITE_SPACE
 from eventide.functions.timefmt import parse_log_time_millis
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a last line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Bounds of the 64-bit and 32-bit integer types the parsers produce.
 BIGINT_MIN, BIGINT_MAX = -(2 ** 63), 2 ** 63 - 1
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -23,9 +24,13 @@ def _col(c) -> Column:
 
 
 def split_drop_trailing(text, pattern: str) -> Column:
-    """Split on ``pattern`` keeping a leading empty token but dropping trailing empty tokens."""
-    t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{pattern})+$", "")
+    """Split on ``pattern`` keeping a leading empty token but dropping trailing empty tokens.
+
+    ``pattern`` is one character or character class, or a run of it (``+``). A
+    run is only tried from its start, so that long runs take linear time.
+    """
+    one = pattern.removesuffix("+")
+    stripped = F.regexp_replace(_col(text), rf"(?<!{one}){one}++\z", "")
     return F.split(stripped, pattern)
 
 

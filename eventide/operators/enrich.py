@@ -1,10 +1,9 @@
 """Enrichment through a slow external lookup, with bounded concurrency per task.
 
 ``async_enrich`` runs inside ``mapInPandas``: every task keeps at most
-``capacity`` lookups in flight on a thread pool (each thread works through a
-chunk of rows one lookup at a time), fails when any lookup runs longer than
-``timeout_s``, and either yields results in input order (``ordered=True``) or
-chunk by chunk as they complete. A lookup that raises or times out fails the task, so Spark retries it
+``capacity`` lookups in flight on a thread pool, fails when any lookup runs
+longer than ``timeout_s``, and yields each batch's results in input order
+(``ordered=True``) or as they complete. A lookup that raises or times out fails the task, so Spark retries it
 and, when retries run out, fails the job; a partial result is never written.
 
 A lookup takes the row's input values as a tuple and returns a list of output
@@ -14,8 +13,8 @@ tuples (zero, one or many rows per input row).
 from __future__ import annotations
 
 import concurrent.futures as cf
+import itertools
 import time
-from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -28,87 +27,41 @@ class LookupTimeout(RuntimeError):
     pass
 
 
-CHUNK_ROWS = 128
+def _run(rows: list[tuple], lookup: Lookup, capacity: int, timeout_s: float, ordered: bool) -> list:
+    """Results of one batch of rows, with at most ``capacity`` lookups in flight.
 
-
-class _Worker:
-    """Runs lookups one after another over chunks of rows, recording when each call started."""
-
-    def __init__(self, lookup: Lookup):
-        self.lookup = lookup
-        self.started: float | None = None
-
-    def run(self, rows: list) -> list:
-        out: list = []
-        for row in rows:
-            self.started = time.monotonic()
-            out.extend(self.lookup(row))
-            self.started = None
-        return out
-
-
-def _run(rows: Iterator[tuple], lookup: Lookup, capacity: int, timeout_s: float, ordered: bool):
-    """Yield lookup results with at most ``capacity`` lookups in flight.
-
-    Each of ``capacity`` threads works through one chunk of rows at a time, so
-    no more than ``capacity`` calls run at once. A watchdog checks every worker's
-    current call and fails as soon as one has run longer than ``timeout_s``.
+    Threads take the next row as soon as they are free. Each call is timed in
+    its own thread, and watched from here in case it never returns.
     """
-    workers = [_Worker(lookup) for _ in range(capacity)]
-    free = deque(workers)
-    inflight: deque = deque()
-
-    def check_timeouts():
-        now = time.monotonic()
-        for w in workers:
-            started = w.started
-            if started is not None and now - started > timeout_s:
+    numbers = itertools.count()
+    found: list[tuple[int, list]] = []
+    running: dict[int, float] = {}
+
+    def work() -> None:
+        while (number := next(numbers)) < len(rows):
+            running[number] = began = time.monotonic()
+            result = lookup(rows[number])
+            if time.monotonic() - began > timeout_s:
                 raise LookupTimeout(f"lookup exceeded {timeout_s} s")
-
-    def finish(fut, worker):
-        free.append(worker)
-        return fut.result()
-
-    def drain_one():
-        while True:
-            if ordered:
-                fut, worker = inflight[0]
-                done = fut.done() or cf.wait([fut], timeout=0.2)[0]
-                if done:
-                    inflight.popleft()
-                    return finish(fut, worker)
-            else:
-                done, _ = cf.wait([f for f, _ in inflight], timeout=0.2, return_when=cf.FIRST_COMPLETED)
-                if done:
-                    fut = done.pop()
-                    for i, (f, worker) in enumerate(inflight):
-                        if f is fut:
-                            del inflight[i]
-                            return finish(fut, worker)
-            check_timeouts()
+            del running[number]
+            found.append((number, result))
 
     pool = cf.ThreadPoolExecutor(max_workers=capacity)
     try:
-        chunk: list = []
-        for row in rows:
-            chunk.append(row)
-            if len(chunk) < CHUNK_ROWS:
-                continue
-            if not free:
-                yield from drain_one()
-            worker = free.popleft()
-            inflight.append((pool.submit(worker.run, chunk), worker))
-            chunk = []
-        if chunk:
-            if not free:
-                yield from drain_one()
-            worker = free.popleft()
-            inflight.append((pool.submit(worker.run, chunk), worker))
-        while inflight:
-            yield from drain_one()
+        waiting = {pool.submit(work) for _ in range(min(capacity, len(rows)))}
+        while waiting:
+            done, waiting = cf.wait(waiting, timeout=min(0.2, timeout_s), return_when=cf.FIRST_COMPLETED)
+            for future in done:
+                future.result()
+            if any(time.monotonic() - began > timeout_s for began in list(running.values())):
+                raise LookupTimeout(f"lookup exceeded {timeout_s} s")
     finally:
-        # A failed or timed-out lookup fails the task; do not wait for hung calls.
+        # After a failure, nobody waits for hung calls, and no thread takes another row.
+        numbers = itertools.repeat(len(rows))
         pool.shutdown(wait=False, cancel_futures=True)
+    if ordered:
+        found.sort(key=lambda pair: pair[0])
+    return [row for _, result in found for row in result]
 
 
 def async_enrich(df: DataFrame, lookup: Lookup, input_cols: Sequence[str], output_schema: str,
@@ -118,18 +71,9 @@ def async_enrich(df: DataFrame, lookup: Lookup, input_cols: Sequence[str], outpu
     out_names = [f.strip().split(" ")[0] for f in output_schema.split(",")]
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def rows():
-            for pdf in batches:
-                yield from pdf[input_cols].itertuples(index=False, name=None)
-
-        out: list = []
-        for produced in _run(rows(), lookup, capacity, timeout_s, ordered):
-            out.append(produced)
-            if len(out) >= 10_000:
-                yield pd.DataFrame.from_records(out, columns=out_names)
-                out = []
-        if out:
-            yield pd.DataFrame.from_records(out, columns=out_names)
+        for batch in batches:
+            rows = list(batch[input_cols].itertuples(index=False, name=None))
+            yield pd.DataFrame.from_records(_run(rows, lookup, capacity, timeout_s, ordered), columns=out_names)
 
     return df.select(*input_cols).mapInPandas(per_partition, output_schema)
 

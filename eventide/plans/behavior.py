@@ -125,13 +125,15 @@ EVENT_BEHAVIOR = {"view": "pv", "purchase": "buy", "click": "cart", "signup": "f
 
 def events_as_behavior(events: DataFrame) -> DataFrame:
     """Adapt the event table: item_id is integer key k of props; event time in ms (truncated)."""
-    item = F.get_json_object("props", "$.k")
+    props = F.try_parse_json("props")
+    # Only a JSON integer counts; text that looks like one doesn't.
+    whole = F.schema_of_variant(F.variant_get(props, "$.k", "variant")).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
     behavior = F.coalesce(
         *[F.when(F.col("event_type") == F.lit(k), F.lit(v)) for k, v in EVENT_BEHAVIOR.items()],
         F.col("event_type"))
     return events.select(
         F.col("user_id"),
-        F.when(item.rlike(r"^-?[0-9]+$"), item.try_cast("long")).alias("item_id"),
+        F.when(whole, F.try_variant_get(props, "$.k", "long")).alias("item_id"),
         behavior.alias("behavior"),
         F.unix_millis("ts").alias("t_ms"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.sinks.jdbc import DEFAULT_BATCH_SIZE, jdbc_append
-from eventide.sources.jdbc import BEHAVIOR_QUERY, jdbc_poll, jdbc_scan
+from eventide.sources.jdbc import behavior_query, jdbc_poll, jdbc_scan
 
 POLL_SECONDS = 10
 
@@ -22,11 +22,11 @@ def copy_table(spark: SparkSession, source_url: str, target_url: str, target_tab
                source_properties: dict | None = None, target_properties: dict | None = None,
                batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Copy the rows of ``query`` into ``target_table``; returns the rows read."""
-    bounds = jdbc_scan(spark, source_url,
+    low, high = jdbc_scan(spark, source_url,
                        f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM ({query}) b",
                        source_properties).first()
     rows = jdbc_scan(spark, source_url, query, source_properties, partition_column,
-                     bounds["lo"] or 0, (bounds["hi"] or 0) + 1, num_partitions)
+                     low or 0, (high or 0) + 1, num_partitions)
     jdbc_append(rows, target_url, target_table, target_properties, batch_size)
     return rows
 
@@ -35,7 +35,7 @@ def copy_behavior_table(spark: SparkSession, source_url: str, source_table: str,
                         target_table: str, num_partitions: int = 8, source_properties: dict | None = None,
                         target_properties: dict | None = None) -> DataFrame:
     """Copy the behaviour table (ts stored as ``timestamp``) split into ranges of user_id."""
-    return copy_table(spark, source_url, target_url, target_table, BEHAVIOR_QUERY.format(table=source_table),
+    return copy_table(spark, source_url, target_url, target_table, behavior_query(source_url, source_table),
                       "user_id", num_partitions, source_properties, target_properties)
 
 
@@ -48,7 +48,7 @@ def start_poll_copy(spark: SparkSession, source_url: str, source_table: str, tar
         cols = ["poll_id", "user_id", "item_id", "category_id", "behavior", "timestamp"]
         jdbc_append(snapshot.select(*cols), target_url, target_table, target_properties)
 
-    return jdbc_poll(spark, source_url, BEHAVIOR_QUERY.format(table=source_table), append, interval_s,
+    return jdbc_poll(spark, source_url, behavior_query(source_url, source_table), append, interval_s,
                      source_properties, checkpoint)
 
 

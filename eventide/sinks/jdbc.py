@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from eventide.sources.jdbc import quoted
+
 DEFAULT_BATCH_SIZE = 10_000
 
 
@@ -16,9 +20,26 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict | None = N
     writer.mode("append").save()
 
 
+def upsert_statement(url: str, table: str, staging: str, key: str, columns: Sequence[str]) -> str:
+    """One statement that upserts the staging table's rows: MERGE, or MySQL's own form.
+
+    MySQL finds existing rows by the table's unique index on ``key``.
+    """
+    q = {c: quoted(url, c) for c in columns}
+    names = ", ".join(q.values())
+    others = [q[c] for c in columns if c != key]
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
+        sets = ", ".join(f"{c} = s.{c}" for c in others)
+        return f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} s ON DUPLICATE KEY UPDATE {sets}"
+    sets = ", ".join(f"{c} = s.{c}" for c in others)
+    values = ", ".join(f"s.{c}" for c in q.values())
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{q[key]} = s.{q[key]} "
+            f"WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})")
+
+
 def jdbc_upsert_via_staging(df: DataFrame, url: str, table: str, staging: str, key: str, columns,
                             run_statement, properties: dict | None = None) -> None:
-    """Upsert ``df`` into ``table`` keyed by ``key``: write a staging table, then one MERGE.
+    """Upsert ``df`` into ``table`` keyed by ``key``: write a staging table, then one statement.
 
     ``run_statement(sql)`` executes a statement on the target database (the
     caller owns the connection). Re-running with the same rows leaves the table
@@ -28,9 +49,4 @@ def jdbc_upsert_via_staging(df: DataFrame, url: str, table: str, staging: str, k
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.mode("overwrite").save()
-    cols = list(columns)
-    sets = ", ".join(f'"{c}" = s."{c}"' for c in cols if c != key)
-    names = ", ".join(f'"{c}"' for c in cols)
-    values = ", ".join(f's."{c}"' for c in cols)
-    run_statement(f'MERGE INTO {table} t USING {staging} s ON t."{key}" = s."{key}" '
-                  f'WHEN MATCHED THEN UPDATE SET {sets} WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})')
+    run_statement(upsert_statement(url, table, staging, key, columns))

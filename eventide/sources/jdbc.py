@@ -4,8 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-# Column the behaviour table stores ts under.
-BEHAVIOR_QUERY = "SELECT user_id, item_id, category_id, behavior, \"timestamp\" FROM {table}"
+
+
+def quoted(url: str, name: str) -> str:
+    """A column name as the database at ``url`` quotes it; MySQL reads double quotes as text."""
+    mark = "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    return f"{mark}{name}{mark}"
+
+
+def behavior_query(url: str, table: str) -> str:
+    """The behaviour table, which stores ts under ``timestamp``."""
+    return f"SELECT user_id, item_id, category_id, behavior, {quoted(url, 'timestamp')} FROM {table}"
 
 
 def jdbc_scan(spark: SparkSession, url: str, query: str, properties: dict | None = None,

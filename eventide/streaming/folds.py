@@ -17,10 +17,9 @@ from eventide.streaming._run import start
 
 
 def start_user_sum_by_type(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
-                           dedup_delay: str = "1 hour", trigger_seconds: float | None = None,
+                           trigger_seconds: float | None = None,
                            available_now: bool = False):
-    decoded = (decode_behavior(messages).where("_ok")
-               .withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(POSITION))
+    decoded = decode_behavior(messages).where("_ok").dropDuplicates(POSITION)
     totals = decoded.groupBy("behavior").agg(
         F.sum(F.col("user_id").cast("decimal(38,0)")).cast("decimal(38,0)").alias("user_id_sum"),
         F.count(F.lit(1)).alias("messages"))

@@ -1,8 +1,8 @@
 """Hot items as a continuous job over the message stream.
 
 Event time is assumed ascending: the watermark is the largest event time seen
-(of any behaviour), with no delay, so a window closes as soon as time passes
-its end and later rows for it are dropped. Per-window item counts live in the
+(of any behaviour) less a delay of one window, so that rows up to that late
+still count; a longer delay admits later rows and ranks each window later. Per-window item counts live in the
 aggregation's state store (recoverable from the checkpoint); in append mode
 each window is emitted exactly once, when it closes, and that micro-batch
 ranks its closed windows as a batch (top-N with a partial limit before the
@@ -20,13 +20,12 @@ from eventide.sinks.files import write_batch
 from eventide.streaming._run import start
 
 
-def closed_window_counts(messages: DataFrame, delay: str = "0 seconds", size: str = "60 minutes",
+def closed_window_counts(messages: DataFrame, delay: str = "60 minutes", size: str = "60 minutes",
                          slide: str = "5 minutes") -> DataFrame:
     """Streaming (window_end ms, item_id, view_count) of pv messages, emitted when each window closes."""
     decoded = decode_behavior(messages).where("_ok").select(
         *POSITION, "item_id", "behavior", F.timestamp_seconds("ts").alias("event_time"))
-    unique = decoded.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(POSITION)
-    views = unique.where(F.col("behavior") == "pv")
+    views = decoded.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(POSITION).where(F.col("behavior") == "pv")
     counts = views.groupBy(F.window("event_time", size, slide), "item_id").agg(F.count(F.lit(1)).alias("view_count"))
     return counts.select(F.unix_millis("window.end").alias("window_end"), "item_id", "view_count")
 

@@ -4,7 +4,7 @@ Source options: ``format``, ``path`` (optional), ``schema`` (StructType or DDL,
 required for file sources: nothing is inferred), ``options`` (dict), ``view``
 (the name the SQL reads) and ``decode`` (optional: 'behavior_json' exposes the
 accepted rows of a behaviour message frame, one per message position, with
-repeats dropped within ``dedup_delay`` of broker time, default one hour).
+repeated positions dropped).
 
 Sink options: ``format`` ('parquet', 'json', 'csv', 'memory', 'kafka', ...),
 ``path``, ``mode`` ('append', 'update' or 'complete'), ``key`` (for updating
@@ -33,8 +33,7 @@ def declare_source(spark: SparkSession, source: dict) -> DataFrame:
     df = reader.load(source["path"]) if source.get("path") else reader.load()
     if source.get("decode") == "behavior_json":
         df = decode_behavior(df).where("_ok").select("topic", "partition", "offset", "timestamp", *BEHAVIOR_FIELDS)
-        df = (df.withWatermark("timestamp", source.get("dedup_delay", "1 hour"))
-                .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+        df = df.dropDuplicates(["topic", "partition", "offset"])
     df.createOrReplaceTempView(source["view"])
     return df
 

@@ -1,10 +1,8 @@
 """Continuous append of decoded behaviour messages into a table, once per message position.
 
-Repeated deliveries of a position are dropped by a streaming deduplication
-whose state is bounded by a watermark on the broker timestamp (copies of a
-message share it). The watermark delay must exceed how far arrival order can
-run ahead of broker time; a copy arriving later than that is dropped as late,
-never written twice. Each micro-batch is written under its batch id (or, for a
+Repeated deliveries of a position are dropped by a streaming deduplication that
+remembers every position in the state store, so that no message is lost however
+late its partition is. Each micro-batch is written under its batch id (or, for a
 database table, through a caller-supplied writer that is idempotent on the
 batch id), so a replayed batch or a restart never writes a position twice.
 """
@@ -23,26 +21,26 @@ from eventide.streaming._run import start
 TARGET_COLUMNS = ["source_partition", "source_offset", *BEHAVIOR_FIELDS]
 
 
-def decoded_positions(messages: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+def decoded_positions(messages: DataFrame) -> DataFrame:
     """Accepted messages, one row per position, as the target table's columns."""
     decoded = decode_behavior(messages).where("_ok")
-    unique = decoded.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+    unique = decoded.dropDuplicates(POSITION)
     return unique.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                          *BEHAVIOR_FIELDS)
 
 
 def start_messages_to_table(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
                             write: Callable[[DataFrame, str, int], None] = write_batch,
-                            dedup_delay: str = "1 hour", trigger_seconds: float | None = None,
+                            trigger_seconds: float | None = None,
                             available_now: bool = False):
     """Append decoded messages to ``target`` by column name, idempotently per micro-batch."""
-    rows = decoded_positions(messages, dedup_delay)
+    rows = decoded_positions(messages)
     return start(rows.writeStream.foreachBatch(lambda df, bid: write(df, target, bid)), checkpoint,
                  trigger_seconds, available_now)
 
 
 def start_raw_strings(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
-                      dedup_delay: str = "1 hour", trigger_seconds: float | None = None,
+                      trigger_seconds: float | None = None,
                       available_now: bool = False):
     """Consume the topic as text (invalid UTF-8 replaced), one row per position.
 
@@ -51,6 +49,6 @@ def start_raw_strings(spark: SparkSession, messages: DataFrame, target: str, che
     """
     text = messages.select("topic", "partition", "offset", "timestamp",
                            F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
-    unique = text.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+    unique = text.dropDuplicates(POSITION)
     return start(unique.writeStream.foreachBatch(lambda df, bid: write_batch(df, target, bid)), checkpoint,
                  trigger_seconds, available_now)

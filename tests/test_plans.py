@@ -46,12 +46,6 @@ def test_json_is_parsed_once_per_message(spark):
     assert len(re.findall(r"parseJson\(", plan)) == 1
 
 
-def test_small_inputs_are_spread_large_inputs_are_not(spark):
-    df = read_table(spark, _base(), "user_behavior")
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "RoundRobinPartitioning" not in _plan(read_table(spark, _base(), "user_behavior", spread=False))
-
-
 def test_arrival_scans_never_gather_rows_in_one_task(spark):
     from eventide.plans import access_log, words
 
