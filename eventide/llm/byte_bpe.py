@@ -218,11 +218,29 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> Data
     return encoded.withColumn("decoded", decode(F.col(ids_col)))
 
 
+def digest_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text, decode its ids, and return only counts and digests of both.
+
+    The ids never leave the task that makes them, so its memory holds one text's ids at a time.
+    """
+    with open(rank_file, "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_for(vocabulary.value)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text or "")
+                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(encoder.decode(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(id_col).alias("doc_id"), digest(F.col(text_col)).alias("found")).select("doc_id", "found.*")
+
+
 def byte_bpe_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of the ids and of the decoded bytes of every document."""
     rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    encoded = encode_texts(spark.read.parquet(table_path(base_dir, "documents")), rank_file)
-    return decode_ids(encoded, rank_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return digest_texts(spark.read.parquet(table_path(base_dir, "documents")), rank_file)

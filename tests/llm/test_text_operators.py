@@ -1,5 +1,6 @@
 """Text operators against brute-force versions, on rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -66,6 +67,11 @@ def test_byte_bpe_equals_tiktoken_and_round_trips(spark):
     for row in coded:
         assert list(row.ids) == expected.encode_ordinary(rows[row.doc_id] or "")
         assert bytes(row.decoded) == (rows[row.doc_id] or "").encode()
+    ids = {row.doc_id: row.ids for row in coded}
+    for row in byte_bpe.digest_texts(frame(spark, rows), rank_file).collect():
+        assert row.n_tokens == len(ids[row.doc_id])
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids[row.doc_id])).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256((rows[row.doc_id] or "").encode()).hexdigest()
 
 
 def test_packing_keeps_every_token_in_full_sequences(spark):
