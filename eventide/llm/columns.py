@@ -1,6 +1,9 @@
-"""Helpers for costly column expressions."""
+"""Helpers for costly column expressions and for steps saved along the way."""
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,3 +15,19 @@ def compute_once(column: Column) -> Column:
     It leaves expressions that aren't deterministic where they are.
     """
     return F.when(F.spark_partition_id() >= 0, column)
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query inside as soon as it ends.
+
+    For steps that are saved with ``checkpoint()``: what was shuffled to make
+    them isn't read again, and would fill the disks until the job ends.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
