@@ -18,6 +18,7 @@ import base64
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -40,7 +41,7 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-def remember(cache: dict[str, list[int]], key: str, ids: list[int]) -> list[int]:
+def remember(cache: dict[str, bytes], key: str, ids: bytes) -> bytes:
     """Keep the ids of a short text in a cache of bounded size."""
     if len(key) <= 64:
         if len(cache) >= CACHED_PIECES:
@@ -55,11 +56,12 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.decimals = {rank: str(rank) for rank in self.tokens}
         self.pattern = pattern
         self.find = regex.compile(pattern).findall
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.trie = ahocorasick.Automaton()
         #: The longest token that is a proper prefix of each token, or -1.
         self.shorter: dict[int, int] = {}
@@ -74,7 +76,8 @@ class BytePairEncoder:
             self.trie.add_word(token.decode("latin-1"), ranks[token])
             prefixes = (token[:n] for n in range(len(token) - 1, 0, -1))
             self.shorter[ranks[token]] = next((ranks[p] for p in prefixes if p in made), -1)
-        self.reach = max(map(len, made))
+        self.trie.make_automaton()
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
 
     def merge(self, data: bytes, until: int = 1) -> list[bytes]:
         """By the definition: join the adjacent parts of lowest rank while any can be joined."""
@@ -103,7 +106,7 @@ class BytePairEncoder:
         """
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= 4 * CACHED_PIECES:
+            if len(self.pairs) >= 2 * CACHED_PIECES:
                 self.pairs.clear()
             ranks = self.ranks
             known = self.pairs[left, right] = not any(
@@ -111,47 +114,50 @@ class BytePairEncoder:
                 for a, made_a, used_a in self.tails[left] for b, made_b, used_b in self.heads[right])
         return known
 
-    def longest(self, text: str, at: int) -> int:
-        """The longest token that starts at a position of a Latin-1 text."""
-        ahead = text[at:at + self.reach]
-        length = self.trie.longest_prefix(ahead)
-        while (token := self.trie.get(ahead[:length], -1)) < 0:
-            length -= 1
-        return token
-
     def encode_piece(self, data: bytes) -> list[int]:
-        """Ids of one piece."""
+        """Ids of one piece.
+
+        The trie finds the longest tokens one after the other. Where one doesn't
+        fit its left neighbour, a shorter one takes its place, and the trie goes
+        on from there. Where none fits, the neighbour is replaced.
+        """
         if data in self.ranks:
             return [self.ranks[data]]
-        text = data.decode("latin-1")
+        text, pairs, lengths = data.decode("latin-1"), self.pairs, self.lengths
         ids: list[int] = []
-        closed = bytearray(len(data) + 1)  # positions from which no way leads on
-        at, token = 0, self.longest(text, 0)
-        while at < len(data):
-            while token >= 0:
-                end = at + len(self.tokens[token])
-                if not closed[end] and (not ids or self.fits(ids[-1], token)):
+        closed: set[int] = set()  # positions from which no way leads on
+        at, left = 0, -1
+        ahead = self.trie.iter_long(text)
+        while at < len(text):
+            last, token = next(ahead)
+            end = longest = last + 1
+            while True:
+                while token >= 0 and (end in closed or left >= 0 and not (
+                        fit if (fit := pairs.get((left, token))) is not None else self.fits(left, token))):
+                    token = self.shorter[token]
+                    end = at + lengths[token] if token >= 0 else at
+                if token >= 0:
                     break
-                token = self.shorter[token]
-            if token >= 0:
-                ids.append(token)
-                at = end
-                token = self.longest(text, at) if at < len(data) else -1
-            else:
-                closed[at] = 1
+                closed.add(at)
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                end, at = at, at - lengths[token]
+                left = ids[-1] if ids else -1
+                longest = -1
+            ids.append(token)
+            at, left = end, token
+            if end != longest:
+                ahead = self.trie.iter_long(text, end)
         return ids
 
-    def encode_pieces(self, text: str) -> list[int]:
-        """Ids of a text, piece by piece."""
-        ids: list[int] = []
+    def encode_pieces(self, text: str) -> bytes:
+        """Ids of a text, piece by piece, as 32-bit numbers."""
+        ids = []
         for piece in self.find(text):
             known = self.pieces.get(piece)
             if known is None:
-                known = remember(self.pieces, piece, self.encode_piece(piece.encode("utf-8")))
-            ids += known
-        return ids
+                known = remember(self.pieces, piece, array("I", self.encode_piece(piece.encode("utf-8"))).tobytes())
+            ids.append(known)
+        return b"".join(ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text, without special tokens.
@@ -160,16 +166,16 @@ class BytePairEncoder:
         A text in which every space is of this kind is encoded word by word.
         """
         if self.pattern != PATTERN or LOOSE_SPACE(text):
-            return self.encode_pieces(text)
+            return array("I", self.encode_pieces(text)).tolist()
         first, *rest = text.split(" ")
-        ids = self.encode_pieces(first)
+        ids = [self.encode_pieces(first)]
         words = self.words
         for word in rest:
             known = words.get(word)
             if known is None:
                 known = remember(words, word, self.encode_pieces(" " + word))
-            ids += known
-        return ids
+            ids.append(known)
+        return array("I", b"".join(ids)).tolist()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -233,7 +239,7 @@ def digest_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
             rows = []
             for text in texts:
                 ids = encoder.encode(text or "")
-                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                rows.append((len(ids), hashlib.sha256(",".join(map(encoder.decimals.__getitem__, ids)).encode()).hexdigest(),
                              hashlib.sha256(encoder.decode(ids)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
