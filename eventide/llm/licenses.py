@@ -13,9 +13,10 @@ columns other than the id and the text are ignored.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,69 @@ from eventide.sources.tables import table_path
 
 MIN_DICE = 0.8
 
+#: A notice that reserves all rights. It grants nothing, and stands in front of many licences that do.
+RESERVED = "All-Rights-Reserved"
+
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. ")
+_BSD_ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder. ")
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. ")
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT "
+    "OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+
+def _named(name: str) -> list[str]:
+    """One-line notices that only name a licence."""
+    return [f"Released under the {name}.", f"Licensed under the {name}."]
+
+
+def _full_text(name: str) -> str:
+    return files("eventide.llm").joinpath("license_texts", f"{name}.txt").read_text(encoding="utf-8")
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """Notices of a version of a GNU licence."""
+    return [
+        f"This work is licensed under the {name}, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
+        "later version.",
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    """Notices of the six Creative Commons licences in all versions."""
+    terms = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivs"}
+    notices = {}
+    for code in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version, scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            name = "-".join(terms[term] for term in code.split("-"))
+            if version == "4.0":
+                name = name.replace("NoDerivs", "NoDerivatives")
+            title = f"Creative Commons {name} {version} {scope} License"
+            notices[f"CC-{code}-{version}"] = [f"Licensed under CC {code} {version}.", f"This work is licensed under a {title}.", title]
+    return notices
+
+
 #: Licence name to the texts that state it: short notices and full texts.
 TEMPLATES = {
+    RESERVED: ["All rights reserved."],
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        *_named("MIT License"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
         "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
@@ -43,23 +102,44 @@ TEMPLATES = {
         "OTHER DEALINGS IN THE SOFTWARE.",
     ],
     "ISC": [
+        *_named("ISC License"),
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "BSD": _named("BSD License"),
+    "BSD-2-Clause": [*_named("BSD 2-Clause License"), _BSD_START + _BSD_END],
+    "BSD-3-Clause": [*_named("BSD 3-Clause License"), _BSD_START + "3. " + _BSD_NAMES + _BSD_END],
+    "BSD-4-Clause": [*_named("BSD 4-Clause License"), _BSD_START + _BSD_ADVERTISING + "4. " + _BSD_NAMES + _BSD_END],
+    "Apache-1.1": _named("Apache License, Version 1.1"),
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
+        *_named("Apache License, Version 2.0"),
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        _full_text("Apache-2.0"),
+    ],
+    "MPL-1.1": [
+        *_named("Mozilla Public License, version 1.1"),
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+        "use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.mozilla.org/MPL/",
+        _full_text("MPL-1.1"),
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version.",
+    "MPL-2.0": [
+        *_named("Mozilla Public License, version 2.0"),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        _full_text("MPL-2.0"),
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "GPL-1.0": [*_gnu("GNU General Public License", "1"), _full_text("GPL-1.0")],
+    "GPL-2.0": [*_gnu("GNU General Public License", "2"), _full_text("GPL-2.0")],
+    "GPL-3.0": [*_gnu("GNU General Public License", "3"), _full_text("GPL-3.0")],
+    "LGPL-2.0": [*_gnu("GNU Library General Public License", "2"), _full_text("LGPL-2.0")],
+    "LGPL-2.1": [*_gnu("GNU Lesser General Public License", "2.1"), _full_text("LGPL-2.1")],
+    "LGPL-3.0": [*_gnu("GNU Lesser General Public License", "3"), _full_text("LGPL-3.0")],
+    "AGPL-3.0": [*_gnu("GNU Affero General Public License", "3"), _full_text("AGPL-3.0")],
+    "CC0-1.0": ["Licensed under CC0 1.0.", _full_text("CC0-1.0")],
+    **_creative_commons(),
 }
 
 
@@ -74,31 +154,37 @@ class Scanner:
     def __init__(self, templates: Mapping[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE):
         self.min_dice = min_dice
         self.templates = []
-        self.having: dict[tuple[str, str], list[int]] = defaultdict(list)
         for name, texts in templates.items():
             for text in texts:
                 words = words_of(text)
                 bigrams = Counter(zip(words, words[1:]))
-                for bigram in bigrams:
-                    self.having[bigram].append(len(self.templates))
                 self.templates.append((name, bigrams, bigrams.total()))
+        # Shorter templates first: a text that is too short for one is too short for all that follow.
+        self.templates.sort(key=lambda template: template[2])
+        #: The fewest bigrams of a passage, at which all of them would have to be shared.
+        self.least = [min_dice * size / (2 - min_dice) for _, _, size in self.templates]
+        self.having: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for number, (_, bigrams, _) in enumerate(self.templates):
+            for bigram in bigrams:
+                self.having[bigram].append(number)
 
     def scan(self, text: str) -> list[dict]:
         """Matches by place: ``license, dice, start`` (the first word's number) and ``words``."""
         words = words_of(text)
         bigrams = list(zip(words, words[1:]))
+        fitting = bisect_right(self.least, len(bigrams))
         hits: dict[int, list[int]] = defaultdict(list)
         for at, bigram in enumerate(bigrams):
             if bigram in self.having:
                 for number in self.having[bigram]:
+                    if number >= fitting:
+                        break
                     hits[number].append(at)
         found = []
         for number, places in hits.items():
             name, template, size = self.templates[number]
-            # A passage with the template's size must share this many bigrams. A shorter text needs fewer,
-            # but can't match if it is below the size at which all of its bigrams would have to be shared.
-            least = self.min_dice * size / (2 - self.min_dice)
-            if len(bigrams) < least or len(places) < least:
+            least = self.least[number]
+            if len(places) < least:
                 continue
             after = 0
             for k, start in enumerate(places):
@@ -113,12 +199,35 @@ class Scanner:
                 if dice >= self.min_dice:
                     found.append({"license": name, "dice": dice, "start": start, "words": passage.total() + 1})
                     after = inside[-1] + 1
-        # Of matches that overlap, the best one stays.
-        kept: list[dict] = []
-        for match in sorted(found, key=lambda m: (-m["dice"], -m["words"], m["start"], m["license"])):
-            if all(match["start"] >= m["start"] + m["words"] or m["start"] >= match["start"] + match["words"] for m in kept):
-                kept.append(match)
-        return sorted(kept, key=lambda m: m["start"])
+        return best_apart(found)
+
+
+def best_apart(found: list[dict]) -> list[dict]:
+    """Of matches that overlap, the best ones, by place.
+
+    A match inside another one of at least twice its length goes first: it is a
+    part of that text, such as the notice that a full licence suggests.
+    """
+    def end(match: dict) -> int:
+        return match["start"] + match["words"]
+
+    groups: list[list[dict]] = []
+    reached = 0
+    for match in sorted(found, key=lambda m: m["start"]):
+        if not groups or match["start"] >= reached:
+            groups.append([])
+        groups[-1].append(match)
+        reached = max(reached, end(match))
+    kept = []
+    for group in groups:
+        whole = [m for m in group if not any(
+            o["words"] >= 2 * m["words"] and o["start"] <= m["start"] and end(m) <= end(o) for o in group)]
+        apart: list[dict] = []
+        for match in sorted(whole, key=lambda m: (-m["dice"], -m["words"], m["start"], m["license"])):
+            if all(match["start"] >= end(m) or m["start"] >= end(match) for m in apart):
+                apart.append(match)
+        kept += sorted(apart, key=lambda m: m["start"])
+    return kept
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, min_dice: float = MIN_DICE,
@@ -134,7 +243,10 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
 
 
 def license_scan_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's licence matches, and the licence that matches best."""
-    best = F.array_max(F.transform("matches", lambda m: F.struct(m["dice"], m["license"])))
+    """Every document's licence matches, and the licence that matches best.
+
+    All rights are reserved only where no licence is found.
+    """
+    best = F.array_max(F.transform("matches", lambda m: F.struct(m["license"] != RESERVED, m["dice"], m["license"])))
     return scan_licenses(spark.read.parquet(table_path(base_dir, "documents"))).select(
         "doc_id", F.size("matches").alias("n_matches"), best["license"].alias("license"), best["dice"].alias("dice"), "matches")

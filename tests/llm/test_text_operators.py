@@ -174,6 +174,21 @@ def test_licenses_are_found_inside_texts(spark):
     assert found == {0: [], 1: [], 2: [], 3: ["MIT"], 4: ["MIT"], 5: []}
 
 
+def test_each_licence_text_gets_its_own_name():
+    scanner = licenses.Scanner()
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            assert {m["license"] for m in scanner.scan(f"Read me first.\n{text}\nThat is it.")} == {name}, text[:80]
+
+
+def test_reserved_rights_give_way_to_a_licence(spark, scratch):
+    bsd = licenses.TEMPLATES["BSD-3-Clause"][-1].replace("the copyright holder nor", "the University nor")
+    rows = ["Some text. All rights reserved.", f"Copyright (c) A. Writer. All rights reserved.\n{bsd}", "no licence here"]
+    frame(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.license for r in licenses.license_scan_job(spark, scratch).collect()}
+    assert found == {0: "All-Rights-Reserved", 1: "BSD-3-Clause", 2: None}
+
+
 def test_classifier_on_held_out_texts(spark):
     rnd = random.Random(4)
     good = [" ".join(rnd.choices("river stone walks slowly under old trees".split(), k=40)) for _ in range(150)]
