@@ -17,6 +17,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from importlib.resources import files
+from math import inf
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -186,21 +187,51 @@ class Scanner:
             least = self.least[number]
             if len(places) < least:
                 continue
-            after = 0
-            for k, start in enumerate(places):
-                if start < after:
-                    continue
-                inside = places[k:bisect_left(places, start + size, k)]
+            # A longer passage is below the least Dice even if it has the whole template.
+            reach = int((2 / self.min_dice - 1) * size + 1e-9)
+            k = 0
+            while k < len(places):
+                start = places[k]
+                inside = places[k:bisect_left(places, start + reach, k)]
                 if len(inside) < least:
+                    k += 1
+                    continue
+                dice, end, surplus = self._best_end(inside, bigrams, template, size)
+                if dice < self.min_dice:
+                    # One bigram further on, the surplus is higher by 2 at most.
+                    k = max(k + 1, bisect_left(places, start + int(-surplus / 2), k))
                     continue
-                # The passage ends with its last shared bigram.
-                passage = Counter(bigrams[start:inside[-1] + 1])
-                dice = 2 * (passage & template).total() / (passage.total() + size)
-                if dice >= self.min_dice:
-                    found.append({"license": name, "dice": dice, "start": start, "words": passage.total() + 1})
-                    after = inside[-1] + 1
+                # Bigrams that the template happens to have may stand before the passage: move each end in turn.
+                before = 0.0
+                while dice > before:
+                    before = dice
+                    back = places[k:bisect_right(places, end, k)][::-1]
+                    dice, start, _ = self._best_end(back, bigrams, template, size)
+                    k = bisect_left(places, start, k)
+                    inside = places[k:bisect_left(places, start + reach, k)]
+                    dice, end, _ = self._best_end(inside, bigrams, template, size)
+                found.append({"license": name, "dice": dice, "start": start, "words": end - start + 2})
+                k = bisect_right(places, end, k)
         return best_apart(found)
 
+    def _best_end(self, places: list[int], bigrams: list[tuple[str, str]], template: Counter, size: int) -> tuple[float, int, float]:
+        """The best Dice of passages from the first place to another one, that place, and the highest surplus.
+
+        The surplus is twice the shared bigrams less those needed for the least Dice; below 0, no passage matches.
+        """
+        used: dict[tuple[str, str], int] = defaultdict(int)
+        shared, best, end, surplus = 0, 0.0, places[0], -inf
+        for place in places:
+            bigram = bigrams[place]
+            if used[bigram] < template[bigram]:
+                used[bigram] += 1
+                shared += 1
+            both = abs(place - places[0]) + 1 + size
+            surplus = max(surplus, 2 * shared - self.min_dice * both)
+            if 2 * shared / both > best:
+                best, end = 2 * shared / both, place
+        return best, end, surplus
+
 
 def best_apart(found: list[dict]) -> list[dict]:
     """Of matches that overlap, the best ones, by place.

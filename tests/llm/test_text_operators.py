@@ -181,6 +181,22 @@ def test_each_licence_text_gets_its_own_name():
             assert {m["license"] for m in scanner.scan(f"Read me first.\n{text}\nThat is it.")} == {name}, text[:80]
 
 
+def test_notices_with_added_words_are_found():
+    scanner = licenses.Scanner()
+    notice = "This work is licensed under the terms of the GNU General Public License, version 3."
+    [match] = scanner.scan(f"It is said that this work is good. {notice} More text follows.")
+    assert (match["license"], match["start"], match["words"]) == ("GPL-3.0", 8, 15)
+    assert round(match["dice"], 2) == 0.88
+    scanner = licenses.Scanner({"X": ["a b c d e"]})
+    rnd = random.Random(9)
+    template = Counter(zip("abcde", "bcde"))
+    for _ in range(300):
+        words = rnd.choices("abcdex", k=12)
+        bigrams = list(zip(words, words[1:]))
+        best = max(2 * (Counter(bigrams[i:j]) & template).total() / (j - i + 4) for i in range(11) for j in range(i + 1, 12))
+        assert bool(scanner.scan(" ".join(words))) == (best >= 0.8)
+
+
 def test_reserved_rights_give_way_to_a_licence(spark, scratch):
     bsd = licenses.TEMPLATES["BSD-3-Clause"][-1].replace("the copyright holder nor", "the University nor")
     rows = ["Some text. All rights reserved.", f"Copyright (c) A. Writer. All rights reserved.\n{bsd}", "no licence here"]
