@@ -157,6 +157,26 @@ def test_near_lines_equal_brute_force(spark):
         assert found == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1:] if edits(a, b) <= limit}
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    rnd = random.Random(11)
+    lines = set()
+    for length in (24, 39, 60, 101, 205, 252, 420):
+        line = "".join(rnd.choices("abcdé ", k=length))
+        lines.add(line)
+        for count in (1, length // 20, length // 10, length // 10 + 1, 19, 20, 21):
+            chars = list(line)
+            for at in sorted(rnd.sample(range(length), min(count, length)), reverse=True):
+                chars[at:at + rnd.randint(0, 1)] = rnd.choices("xyz", k=rnd.randint(0, 1))
+            lines.add("".join(chars))
+    lines = sorted(line for line in lines if len(line) >= 20)
+    compared = line_dedup._lines(frame(spark, lines, extra=False), 20)
+    text = {r.key: r.line for r in compared.collect()}
+    found = {tuple(sorted((text[r.a], text[r.b]))) for r in line_dedup.near_lines(compared, 20, 10).collect()}
+    assert found == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1:]
+                     if abs(len(a) - len(b)) <= 20 and edits(a, b) <= min(20, len(a) // 10, len(b) // 10)}
+    assert any(edits(a, b) > 15 for a, b in found)
+
+
 def test_repeated_lines_are_dropped_after_the_first(spark):
     line, near = "a line that many documents share", "a line that many documents shared"
     docs = frame(spark, [f"{line}\nshort\n{line}", f"own words of this document\n{near}\nshort", line, None, ""])
