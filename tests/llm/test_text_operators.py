@@ -187,6 +187,13 @@ def test_repeated_lines_are_dropped_after_the_first(spark):
         0: (f"{line}\nshort", 38), 1: ("own words of this document\nshort", 32), 3: (None, None), 4: ("", 0)}
 
 
+def test_nothing_is_left_of_a_copied_document(spark):
+    text = "Hello.\n\na first line that is long enough\nShort one.\na second line that is long enough"
+    rows = [text, text, f"{text}\nNew.", f"{text}\na third line that nobody else has", "Hello.", "Hello."]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeats(frame(spark, rows)).collect()}
+    assert kept == {0: text, 2: "\nNew.", 3: "Hello.\n\nShort one.\na third line that nobody else has", 4: "Hello.", 5: "Hello."}
+
+
 def test_licenses_are_found_inside_texts(spark):
     mit = licenses.TEMPLATES["MIT"][2].replace(", ", ",\n").upper()
     rows = [None, "", "no licence here", "before\nReleased under the MIT license!\nafter", f"some words first {mit} and last", "of the license"]
