@@ -37,23 +37,19 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     """Return id, text, words and the base measures of every row.
 
     ``n_repeat_words`` counts the words inside three-word windows that occur at
-    least twice in the text. A window is one long: its hash, with the window's
-    position in the low bits. Sorting these longs puts equal windows next to
-    each other, so the time grows as n log n in the text's length.
+    least twice in the text. A window is its 64-bit hash and its position.
+    Sorting these puts equal windows next to each other, so the time grows as
+    n log n in the text's length.
     """
     base = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     base = base.withColumn("words", words_of(F.col("text")))
-    # The low bits that hold a position in this text, all set.
-    base = base.withColumn("low", (F.pow(F.lit(2.0), F.ceil(F.log2(F.size("words") + 1.0))) - 1).cast("long"))
-    base = base.withColumn("high", F.lit(2**63 - 1).bitwiseXOR(F.col("low")))
     windows = F.transform(
         F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
-        lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
-        .bitwiseAND(F.col("high")).bitwiseOR(i.cast("long")))
+        lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at")))
     base = base.withColumn("windows", F.sort_array(windows))
-    twice = F.filter("windows", lambda w, i: (w.bitwiseXOR(F.get("windows", i + 1)) <= F.col("low"))
-                     | (w.bitwiseXOR(F.get("windows", i - 1)) <= F.col("low")))
-    base = base.withColumn("starts", F.sort_array(F.transform(twice, lambda w: w.bitwiseAND(F.col("low")))))
+    twice = F.filter("windows", lambda w, i: F.coalesce(w["hash"] == F.get("windows", i + 1)["hash"], F.lit(False))
+                     | F.coalesce(w["hash"] == F.get("windows", i - 1)["hash"], F.lit(False)))
+    base = base.withColumn("starts", F.sort_array(F.transform(twice, lambda w: w["at"])))
     # A window covers three words, or fewer where the next repeated window begins sooner.
     covered = F.aggregate(
         F.transform("starts", lambda s, i: F.least(F.lit(3), F.coalesce(F.get("starts", i + 1) - s, F.lit(3)))),

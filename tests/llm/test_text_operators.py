@@ -47,6 +47,13 @@ def test_quality_measures(spark):
         assert not (row.base_failed and row.kept)
 
 
+def test_different_windows_of_a_long_text_are_not_repeats(spark):
+    # Numbers in order: no three of them occur twice.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda i: i.cast("string")), " ")
+    docs = spark.range(1).select(F.lit(0).alias("doc_id"), text.alias("text"))
+    assert quality_rules.measure(docs).select("n_repeat_words").first()[0] == 0
+
+
 def test_quality_filter_agrees_with_verdict_and_keeps_columns(spark):
     docs = frame(spark, texts(8))
     kept = quality_rules.keep_good(docs)
