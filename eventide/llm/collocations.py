@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,9 @@ KEPT = 2000
 DROP_PERCENT = 50
 SCALE = 1_000_000
 #: Texts that are numbered and counted together, in bytes.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+#: Rows that a task hands over at a time.
+BATCH_ROWS = 100_000
 #: A bitmap has so many words of 64 bits, as a power of two.
 BITMAP_POWER = 20
 
@@ -118,13 +121,15 @@ def _count(docs: DataFrame, size: int, count: Callable[[str, list[bytes], np.nda
     """
     names = [f"w{k + 1}" for k in range(size)]
 
-    def counted(language: str, texts: list[bytes]) -> pa.RecordBatch:
+    def counted(language: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         words, numbered = number_words(texts)
         phrases, counts = count(language, words, numbered)
         table = pa.array(words, pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(language, len(counts)), *[table.take(pa.array(column)) for column in phrases], pa.array(counts, pa.int64())],
-            names=["lang", *names, "n"])
+        for at in range(0, len(counts), BATCH_ROWS):
+            some = slice(at, at + BATCH_ROWS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(language, len(counts[some])), *[table.take(pa.array(column[some])) for column in phrases],
+                 pa.array(counts[some], pa.int64())], names=["lang", *names, "n"])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -134,9 +139,9 @@ def _count(docs: DataFrame, size: int, count: Callable[[str, list[bytes], np.nda
                 waiting.setdefault(language, []).append(text)
                 held += len(text)
                 if held >= BLOCK_BYTES:
-                    yield from (counted(*block) for block in waiting.items())
+                    yield from chain.from_iterable(counted(*block) for block in waiting.items())
                     waiting, held = {}, 0
-        yield from (counted(*block) for block in waiting.items())
+        yield from chain.from_iterable(counted(*block) for block in waiting.items())
 
     return (docs.mapInArrow(blocks, ", ".join(["lang string", *[f"{name} string" for name in names], "n bigint"]))
             .groupBy("lang", *names).agg(F.sum("n").alias("n")))
