@@ -43,6 +43,8 @@ SCALE = 1_000_000
 BLOCK_BYTES = 8 << 20
 #: Rows that a task hands over at a time.
 BATCH_ROWS = 100_000
+#: A language's phrases are ranked in so many parts first.
+PARTS = 64
 #: A bitmap has so many words of 64 bits, as a power of two.
 BITMAP_POWER = 20
 
@@ -201,8 +203,15 @@ def count_triples(docs: DataFrame, frequent: np.ndarray, prefixes: np.ndarray, s
 
 
 def _top(phrases: DataFrame, kept: int) -> DataFrame:
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= kept)
+    """The first ``kept`` phrases of each language, with their ``rank``.
+
+    Each of many parts of a language gives its own first phrases, so that one task never sorts them all.
+    """
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    first = phrases.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= kept)
+    return (first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
+            .where(F.col("rank") <= kept))
 
 
 def collocations(docs: DataFrame, kept: int = KEPT, min_count: int = MIN_COUNT, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -225,9 +234,8 @@ def collocations(docs: DataFrame, kept: int = KEPT, min_count: int = MIN_COUNT,
     settled: list[DataFrame] = []
     open_pairs, depth = pairs, 2 * kept
     while True:
-        # Down to the score of the pair of this rank, or to zero if there are fewer.
-        ranked = open_pairs.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"))))
-        least = (ranked.where(F.col("place") <= depth).groupBy("lang")
+        # Down to the score of the pair of this rank, or to zero if a language has fewer pairs.
+        least = (_top(open_pairs.withColumn("phrase", F.concat_ws(" ", "w1", "w2")), depth).groupBy("lang")
                  .agg(F.when(F.count("*") == depth, F.min("score")).otherwise(0).alias("least")).checkpoint())
         frontier = open_pairs.join(least, "lang")
         grown = bitmap(frontier.where("bound >= least").select("hash"))
