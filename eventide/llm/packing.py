@@ -19,9 +19,11 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,16 +37,29 @@ END_ID = 1
 SLACK_TOKENS = 8
 #: Sequences that one task packs at a time.
 TASK_ITEMS = 20_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+TEXTS_AT_ONCE = 100
+#: Below this, letters are lower-cased and composed alike in every version of Unicode.
+LATIN_END = "\u0250"
 PIECE = "struct<doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint>"
 
 
+#: What the vocabulary writes for a byte that is no printable Latin-1 character.
+_unprintable = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+#: How the vocabulary splits a word, and what it writes for a byte that is no printable Latin-1 character.
+_split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+_unprintable = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that ignores case and white space.
 
     No token of it spans white space, or a letter and a punctuation mark. So each
     word is encoded once, in lower case, and remembered as little-endian unsigned
-    32-bit ids; a word before a full stop or comma isn't encoded again.
+    32-bit ids. Once many words are remembered, the ids of further ones are kept
+    for one batch only: the frequent words come early.
     """
 
     def __init__(self, vocabulary: str):
@@ -52,34 +67,42 @@ class WordEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self.model = self.tokenizer.model
-        self.marks = {mark: self._encode([chr(mark)])[0] for mark in b".,"}
         self.words: dict[bytes, bytes] = {b"": b""}
 
-    def encode(self, text: str) -> bytes:
-        if self.special(text):
-            return self._encode([text])[0]
-        words = text.encode("utf-8").lower().replace(b"\n", b" ").split(b" ")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.encode("utf-8").lower().replace(b"\n", b" ").split(b" ") for text in texts]
         known = self.words
-        new = {word for word in set(words) if word not in known}
+        new = set(chain.from_iterable(split)).difference(known)
         if len(known) + len(new) > CACHED_WORDS:
-            known = self.words = {b"": b""}
-            new = set(words)
-        if new:
-            # What stands before a last full stop or comma, if that is a letter.
-            stems = {word: word[:-1] for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-            whole = [word for word in new.difference(stems).union(stems.values()) if word not in known]
-            # Normalising and splitting leave a word of the letters a-z as it is.
-            for word in filter(bytes.isalpha, whole):
-                ids = [token.id for token in self.model.tokenize(word.decode("ascii"))]
-                known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            others = [word for word in whole if not word.isalpha()]
-            known.update(zip(others, self._encode([word.decode("utf-8") for word in others])))
-            known.update((word, known[stem] + self.marks[word[-1]]) for word, stem in stems.items())
-        return b"".join(map(known.__getitem__, words))
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+            known = known.copy()
+        for word in new:
+            known[word] = self._word(word, known)
+        return [self._whole(text) if self.special(text) else b"".join(map(known.__getitem__, words))
+                for text, words in zip(texts, split)]
+
+    def _word(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
+        if word.isalpha():
+            return self._letters(word.decode("ascii"))
+        text = word.decode("utf-8").lower()
+        if not text.isprintable() or max(text) >= LATIN_END:
+            return self._whole(word.decode("utf-8"))
+        parts = _split(text)
+        if len(parts) == 1:
+            return self._letters(text.encode("utf-8").decode("latin-1").translate(_unprintable))
+        ids = []
+        for part in parts:
+            key = part.encode("utf-8")
+            if key not in known:
+                known[key] = self._letters(key.decode("latin-1").translate(_unprintable))
+            ids.append(known[key])
+        return b"".join(ids)
+
+    def _letters(self, part: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(part)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -103,11 +126,12 @@ def tokenise(docs: DataFrame, vocabulary_file: str, sequence_tokens: int = SEQUE
             _encoders[key] = WordEncoder(vocabulary.value)
         for texts in batches:
             rows = []
-            for text in texts:
-                ids = _encoders[key].encode(text or "") + end
-                parts = (ids[at:at + step] for at in range(0, len(ids), step))
-                rows.append([{"piece": k, "start": k * sequence_tokens, "length": len(part) // 4,
-                              "ids_crc32": zlib.crc32(part)} for k, part in enumerate(parts)])
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in _encoders[key].encode([text or "" for text in texts[at:at + TEXTS_AT_ONCE]]):
+                    ids += end
+                    parts = (ids[at:at + step] for at in range(0, len(ids), step))
+                    rows.append([{"piece": k, "start": k * sequence_tokens, "length": len(part) // 4,
+                                  "ids_crc32": zlib.crc32(part)} for k, part in enumerate(parts)])
             yield pd.Series(rows, dtype=object)
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), pieces(F.col(text_col)).alias("pieces"))
