@@ -19,7 +19,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ END_ID = 1
 SLACK_TOKENS = 8
 #: Sequences that one task packs at a time.
 TASK_ITEMS = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 TEXTS_AT_ONCE = 100
 #: Below this, letters are lower-cased and composed alike in every version of Unicode.
 LATIN_END = "\u0250"
@@ -58,48 +58,48 @@ class WordEncoder:
 
     No token of it spans white space, or a letter and a punctuation mark. So each
     word is encoded once, in lower case, and remembered as little-endian unsigned
-    32-bit ids. Once many words are remembered, the ids of further ones are kept
+    32-bit ids. When enough words are remembered, the ids of further ones are kept
     for one batch only: the frequent words come early.
     """
 
     def __init__(self, vocabulary: str):
+        self.words: dict[bytes, bytes] = {b"": b""}
         self.tokenizer = Tokenizer.from_str(vocabulary)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self.model = self.tokenizer.model
-        self.words: dict[bytes, bytes] = {b"": b""}
+        self.ids = [struct.pack("<I", token) for token in range(self.tokenizer.get_vocab_size())]
+        self.marks = {mark: self._letters(mark.decode()) for mark in (b",", b".")}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode("utf-8").lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        known = self.words
-        new = set(chain.from_iterable(split)).difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
-            known = known.copy()
-        for word in new:
-            known[word] = self._word(word, known)
-        return [self._whole(text) if self.special(text) else b"".join(map(known.__getitem__, words))
-                for text, words in zip(texts, split)]
-
-    def _word(self, word: bytes, known: dict[bytes, bytes]) -> bytes:
-        if word.isalpha():
-            return self._letters(word.decode("ascii"))
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.words.get, words))
+        # New words are encoded together, which leaves the model's tables in the processor's cache.
+        new: dict[bytes, bytes] = {}
+        for at in [at for at, known in enumerate(ids) if known is None]:
+            word = words[at]
+            if word not in new:
+                new[word] = self._letters(word.decode("ascii")) if word.isalpha() else self._parts(word)
+            ids[at] = new[word]
+        if len(self.words) + len(new) <= CACHED_WORDS:
+            self.words.update(new)
+        ends = accumulate(map(len, split))
+        return [self._whole(text) if self.special(text) else b"".join(ids[end - len(words):end])
+                for text, words, end in zip(texts, split, ends)]
+
+    def _parts(self, word: bytes) -> bytes:
         text = word.decode("utf-8").lower()
+        mark = self.marks.get(word[-1:], b"")
+        stem = text[:-1] if mark else text
+        if stem.isalpha() and max(stem) < LATIN_END:
+            return self._letters(stem.encode("utf-8").decode("latin-1").translate(_unprintable)) + mark
         if not text.isprintable() or max(text) >= LATIN_END:
             return self._whole(word.decode("utf-8"))
-        parts = _split(text)
-        if len(parts) == 1:
-            return self._letters(text.encode("utf-8").decode("latin-1").translate(_unprintable))
-        ids = []
-        for part in parts:
-            key = part.encode("utf-8")
-            if key not in known:
-                known[key] = self._letters(key.decode("latin-1").translate(_unprintable))
-            ids.append(known[key])
-        return b"".join(ids)
+        return b"".join([self._letters(part.encode("utf-8").decode("latin-1").translate(_unprintable)) for part in _split(text)])
 
     def _letters(self, part: str) -> bytes:
-        ids = [token.id for token in self.model.tokenize(part)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join([self.ids[token.id] for token in self.model.tokenize(part)])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -126,8 +126,8 @@ def tokenise(docs: DataFrame, vocabulary_file: str, sequence_tokens: int = SEQUE
             _encoders[key] = WordEncoder(vocabulary.value)
         for texts in batches:
             rows = []
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                for ids in _encoders[key].encode([text or "" for text in texts[at:at + TEXTS_AT_ONCE]]):
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in _encoders[key].encode([text or "" for text in texts[first:first + TEXTS_AT_ONCE]]):
                     ids += end
                     parts = (ids[at:at + step] for at in range(0, len(ids), step))
                     rows.append([{"piece": k, "start": k * sequence_tokens, "length": len(part) // 4,
