@@ -201,6 +201,13 @@ def test_nothing_is_left_of_a_copied_document(spark):
     assert kept == {0: text, 2: "\nNew.", 3: "Hello.\n\nShort one.\na third line that nobody else has", 4: "Hello.", 5: "Hello."}
 
 
+def test_repeated_rows_and_clashing_columns(spark):
+    text = "Hello.\na first line that is long enough\nShort one."
+    docs = spark.createDataFrame([(0, text, 1, "x"), (1, text, 2, "y"), (1, text, 2, "y")], "doc_id long, text string, near int, lines string")
+    assert [tuple(r) for r in line_dedup.drop_repeats(docs).collect()] == [(0, text, 1, "x")]
+    assert line_dedup.drop_repeats(docs.limit(0)).count() == 0
+
+
 def test_licenses_are_found_inside_texts(spark):
     mit = licenses.TEMPLATES["MIT"][2].replace(", ", ",\n").upper()
     rows = [None, "", "no licence here", "before\nReleased under the MIT license!\nafter", f"some words first {mit} and last", "of the license"]
