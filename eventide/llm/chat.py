@@ -38,10 +38,15 @@ def text_parts(text: Column) -> Column:
                             F.lit(None).cast("bigint").alias("units"))).cast(f"array<{PART}>")
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the text."""
-    return F.when(part["type"].isin(list(UNIT_TOKENS)), F.concat(F.lit("<|"), part["type"], F.lit("|>"))).otherwise(
-        escape(F.coalesce(part["text"], F.lit(""))))
+def _visit(parts: Column) -> Column:
+    """What the parts leave in the text. Neighbouring texts are joined first, so that no control string forms between them."""
+    def add(seen: Column, part: Column) -> Column:
+        placeholder = F.concat(seen["done"], escape(seen["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        return F.when(part["type"].isin(list(UNIT_TOKENS)), F.struct(placeholder.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(seen["done"].alias("done"), F.concat(seen["text"], F.coalesce(part["text"], F.lit(""))).alias("text")))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), add,
+                       lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -60,7 +65,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     rows = turns.select(
         "conv_id", "turn", (F.coalesce("role", F.lit("")) == trained_role).alias("trained"),
         F.concat(F.lit(START), escape(role), F.lit("\n")).alias("head"),
-        F.coalesce(F.array_join(F.transform("parts", _visit), ""), F.lit("")).alias("body"),
+        F.coalesce(_visit(F.col("parts")), F.lit("")).alias("body"),
         F.coalesce(attached, F.array()).alias("attached"))
     size = F.octet_length("head") + F.octet_length("body") + len(END)
     before = F.sum(size.cast("long")).over(

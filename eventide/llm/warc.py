@@ -56,12 +56,22 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 
 
 def _headers(data: bytes) -> dict[str, str]:
-    pairs = (line.split(":", 1) for line in data.decode("utf-8").split("\r\n"))
-    return {name.strip().lower(): value.strip() for name, value in pairs}
+    pairs = (line.partition(":") for line in data.decode("utf-8", "replace").split("\r\n"))
+    return {name.strip().lower(): value.strip() for name, found, value in pairs if found}
+
+
+def _page(record_id: str | None) -> int | None:
+    """The page's number, if the record id is one that ``record`` gives."""
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(number[1]) if number else None
 
 
 def parse(data: bytes) -> dict:
-    """Check one record and return what it says; a record that contradicts itself is an error."""
+    """Check one record and return what it says; a record that contradicts itself is an error.
+
+    Records of other tools may have any id and type, and no digest. The payload
+    is what follows the HTTP headers, or the whole block where there are none.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
     version, _, lines = head.partition(b"\r\n")
     if not found or version not in (b"WARC/1.0", b"WARC/1.1"):
@@ -71,16 +81,20 @@ def parse(data: bytes) -> dict:
         raise ValueError(f"record without {', '.join(sorted(missing))}")
     if len(rest) != int(headers["content-length"]) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise ValueError(f"{headers['warc-record-id']}: the block's length isn't {headers['content-length']}")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    length = int(_headers(http.partition(b"\r\n")[2])["content-length"])
-    digest = headers["warc-payload-digest"].removeprefix("sha1:")
-    if headers["warc-type"] == "response" and (
-            len(payload) != length or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
+    http, payload = b"", rest[:-4]
+    if headers.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    length = int(_headers(http).get("content-length", len(payload)))
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    said = headers.get("warc-payload-digest", "")
+    if headers["warc-type"] == "revisit":
+        digest, payload = said.removeprefix("sha1:") or None, None
+    elif "warc-truncated" not in headers and (len(payload) != length or said.startswith("sha1:") and said != f"sha1:{digest}"):
         raise ValueError(f"{headers['warc-record-id']}: the payload isn't the one described")
-    number = lambda name: int(headers[name].strip("<>").rpartition(":")[2]) if name in headers else None
-    return {"page_id": number("warc-record-id"), "url": headers.get("warc-target-uri"), "payload_bytes": length,
-            "payload_digest": digest, "record_type": headers["warc-type"], "refers_to": number("warc-refers-to"),
-            "payload": payload if headers["warc-type"] == "response" else None}
+    refers_to = headers.get("warc-refers-to")
+    return {"page_id": _page(headers["warc-record-id"]), "url": headers.get("warc-target-uri"), "payload_bytes": length,
+            "payload_digest": digest, "record_type": headers["warc-type"], "refers_to": _page(refers_to), "payload": payload,
+            "record_id": headers["warc-record-id"], "refers_to_record": refers_to}
 
 
 def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
@@ -154,10 +168,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     repeated = (rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
                 .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first != last").drop("last"))
     rows = rows.join(repeated, "digest", "left").select(
-        "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (record(int(page_id), url, html.encode("utf-8"), None if pd.isna(refers_to) else int(refers_to), date)
+        records = (record(int(page_id), url, html.encode("utf-8"), None if refers_to is None else int(refers_to), date)
                    for batch in batches
                    for page_id, url, html, refers_to in zip(*(batch[c] for c in ("page_id", "url", "html", "refers_to"))))
         for path, count in _write(records, folder):
@@ -168,7 +182,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Every record of the archives in the column ``path``, checked; with its payload if asked for."""
-    names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"] + ["payload"] * payloads
+    names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id", "refers_to_record"] + ["payload"] * payloads
     kinds = {"page_id": "bigint", "payload_bytes": "bigint", "refers_to": "bigint", "payload": "binary"}
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
