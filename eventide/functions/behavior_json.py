@@ -62,6 +62,8 @@ def decode_behavior(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     ``value_col`` may be BINARY (UTF-8) or STRING.
     """
+    # A repeated name keeps its last value, whatever the session's settings were.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value_col).cast("string")
     # Parsers stop at the end of the first value. In a list before a hash of the
     # text, the text must be exactly one value for the hash to come second and last.

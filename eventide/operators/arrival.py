@@ -81,18 +81,16 @@ def running_aggregate(df: DataFrame, value: str, out: str, block: Column, order:
         df = save_for_reuse(df)
     end = 0 if inclusive else -1
     w = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    whole = Window.partitionBy(*keys, "_blk")
-    df = df.withColumn("_in_blk", agg(value).over(w)).withColumn("_blk_all", agg(value).over(whole))
-    # Block totals are read from the windowed rows. The optimizer still plans this
-    # branch from the input, so with ``materialize`` both branches read the saved
-    # rows rather than scanning and parsing the source again.
-    blocks = df.groupBy(*keys, "_blk").agg(F.max("_blk_all").alias("_blk_tot"))
+    # Block totals are combined before their shuffle. With ``materialize`` they and the
+    # rows both read the saved input rather than scanning and parsing the source again.
+    blocks = df.groupBy(*keys, "_blk").agg(agg(value).alias("_blk_tot"))
+    df = df.withColumn("_in_blk", agg(value).over(w))
     prior = _prior_blocks(blocks, keys, "_blk", "_blk_tot", "_before_blk", how, super_block)
     both_null = F.col("_in_blk").isNull() & F.col("_before_blk").isNull()
     result = F.when(both_null, None).otherwise(_COMBINE[how](F.col("_in_blk"), F.col("_before_blk")))
     return (df.join(prior, [*keys, "_blk"])
               .withColumn(out, result)
-              .drop("_blk", "_in_blk", "_blk_all", "_before_blk"))
+              .drop("_blk", "_in_blk", "_before_blk"))
 
 
 def max_before(df: DataFrame, value: str, out: str, block: Column, order: Sequence[str],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.behavior_json import (BEHAVIOR_FIELDS, decode_behavior, encode_behavior_exact,
                                               encode_camel_json, encode_snake_json)
-from eventide.operators.arrival import max_before
+from eventide.operators.arrival import max_before, running_aggregate
 from eventide.operators.dedup import POSITION, one_per_position
 from eventide.operators.lateness import counted_window_counts, is_late
 from eventide.operators.ranking import top_n_per_group
@@ -130,9 +130,26 @@ def hot_items_late_messages(decoded: DataFrame, size_ms: int = HOUR_MS, slide_ms
     return late.select(*POSITION, "user_id", "item_id", "ts", (F.col("max_seen") - F.col("t")).alias("lag_ms"))
 
 
+def watermark_delay_profile(decoded: DataFrame, block: int = 4096) -> DataFrame:
+    """How many messages trail the largest event time before them by each number of seconds, and how many by more.
+
+    Messages are counted by lag first. The counts of greater lags are added up in blocks of ``block`` seconds.
+    """
+    lag = F.floor((F.col("max_seen") - F.col("t")) / F.lit(1000))
+    lags = (_arrival_marked(decoded).groupBy(F.greatest(F.coalesce(lag, F.lit(0)), F.lit(0)).alias("delay_s"))
+            .agg(F.count(F.lit(1)).alias("messages")).withColumn("_from_last", -F.col("delay_s")))
+    behind = running_aggregate(lags, "messages", "left_behind", F.floor(F.col("_from_last") / F.lit(block)), ["_from_last"],
+                               how="sum", materialize=True)
+    return behind.select("delay_s", "messages", F.coalesce("left_behind", F.lit(0)).cast("long").alias("left_behind"))
+
+
 # ---------------------------------------------------------------------------
 # (spark, base_dir) forms.
 
+def watermark_delay_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return watermark_delay_profile(decode(_messages(spark, base_dir)))
+
+
 def kafka_raw_strings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_strings(_messages(spark, base_dir))
 
@@ -257,6 +274,12 @@ SELECT topic, partition, "offset", user_id, item_id, ts, m - t AS lag_ms
 FROM ({_MARKED_SQL}) WHERE behavior = 'pv' AND (t // 300000) * 300000 + 3600000 <= m
 """
 
+WATERMARK_DELAY_PROFILE_SQL = f"""
+WITH l AS (SELECT greatest(coalesce((m - t) // 1000, 0), 0) AS delay_s, count(*) AS messages FROM ({_MARKED_SQL}) GROUP BY 1)
+SELECT delay_s, messages, CAST(coalesce(sum(messages) OVER (ORDER BY delay_s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT)
+FROM l
+"""
+
 KAFKA_RAW_STRINGS_SQL = """
 SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, decode(value) AS value
 FROM behavior_messages

@@ -37,6 +37,21 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
+def batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What ``write_batch`` saved for the micro-batch before this one, or None if there was none."""
+    earlier = f"{path.rstrip('/')}/batch_id={batch_id - 1}"
+    return spark.read.parquet(earlier) if path_exists(spark, earlier) else None
+
+
+def partition_values(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Values of the integer ``key`` that a table partitioned by it holds, from one listing of its folder."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    names = [status.getPath().getName() for status in folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)]
+    return [int(name.removeprefix(f"{key}=")) for name in names if name.startswith(f"{key}=")]
+
+
 def upsert_partitions(updates: DataFrame, path: str, key: str) -> None:
     """Replace the rows of ``path`` whose ``key`` appears in ``updates``; keep all others.
 
