@@ -194,7 +194,8 @@ def fit(docs: DataFrame, vocabulary_file: str, sample_rows: int = SAMPLE_ROWS) -
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_rows).select("doc_id").distinct())
-    rows = usable.join(chosen, "doc_id", "left_semi").select("doc_id", "lang", "text").collect()
+    # Their number is fixed for each language, and languages are few.
+    rows = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "lang", "text").collect()
     rows.sort()
     return train([row["text"] for row in rows], [row["lang"] for row in rows], read_pieces(vocabulary_file))
 
