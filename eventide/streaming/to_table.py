@@ -1,8 +1,8 @@
 """Continuous append of decoded behaviour messages into a table, once per message position.
 
-Repeated deliveries of a position are dropped by a streaming deduplication that
-remembers every position in the state store, so that no message is lost however
-late its partition is. Each micro-batch is written under its batch id (or, for a
+Repeated deliveries of a position are dropped by ranges of the offsets seen (see
+``streaming.positions``), so that no message is lost however late its partition
+is. Each micro-batch is written under its batch id (or, for a
 database table, through a caller-supplied writer that is idempotent on the
 batch id), so a replayed batch or a restart never writes a position twice.
 """
@@ -17,16 +17,18 @@ from eventide.functions.behavior_json import BEHAVIOR_FIELDS, decode_behavior
 from eventide.operators.dedup import POSITION
 from eventide.sinks.files import write_batch
 from eventide.streaming._run import start
+from eventide.streaming.positions import first_deliveries
 
 TARGET_COLUMNS = ["source_partition", "source_offset", *BEHAVIOR_FIELDS]
 
 
 def decoded_positions(messages: DataFrame) -> DataFrame:
-    """Accepted messages, one row per position, as the target table's columns."""
-    decoded = decode_behavior(messages).where("_ok")
-    unique = decoded.dropDuplicates(POSITION)
-    return unique.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                         *BEHAVIOR_FIELDS)
+    """Accepted messages with their position."""
+    return decode_behavior(messages).where("_ok").select(*POSITION, *BEHAVIOR_FIELDS)
+
+
+def _to_target(decoded: DataFrame) -> DataFrame:
+    return decoded.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), *BEHAVIOR_FIELDS)
 
 
 def start_messages_to_table(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
@@ -34,9 +36,10 @@ def start_messages_to_table(spark: SparkSession, messages: DataFrame, target: st
                             trigger_seconds: float | None = None,
                             available_now: bool = False):
     """Append decoded messages to ``target`` by column name, idempotently per micro-batch."""
-    rows = decoded_positions(messages)
-    return start(rows.writeStream.foreachBatch(lambda df, bid: write(df, target, bid)), checkpoint,
-                 trigger_seconds, available_now)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write(_to_target(first_deliveries(batch, batch_id, f"{checkpoint}/positions")), target, batch_id)
+
+    return start(decoded_positions(messages).writeStream.foreachBatch(land), checkpoint, trigger_seconds, available_now)
 
 
 def start_raw_strings(spark: SparkSession, messages: DataFrame, target: str, checkpoint: str,
@@ -49,6 +52,8 @@ def start_raw_strings(spark: SparkSession, messages: DataFrame, target: str, che
     """
     text = messages.select("topic", "partition", "offset", "timestamp",
                            F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
-    unique = text.dropDuplicates(POSITION)
-    return start(unique.writeStream.foreachBatch(lambda df, bid: write_batch(df, target, bid)), checkpoint,
-                 trigger_seconds, available_now)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_deliveries(batch, batch_id, f"{checkpoint}/positions"), target, batch_id)
+
+    return start(text.writeStream.foreachBatch(land), checkpoint, trigger_seconds, available_now)

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from eventide.streaming.carts import land_carts, listed_carts
+from eventide.streaming.hot_items_live import land_rankings, rankings
 from eventide.streaming.log_firings import land_firings, landed_firings
+from eventide.streaming.positions import first_deliveries
 
 BASE = datetime(2026, 3, 2)
 SECONDS = [*range(1, 19), 2, 23, 3, 7]
@@ -75,3 +77,36 @@ def test_late_purchases_withdraw_listed_carts(spark, scratch):
             assert {tuple(r) for r in listed_carts(spark, target).collect()} == expected
             if batch_id >= 2:  # listed, and withdrawn by the last purchase
                 assert ((9, 9, 100) in expected) == (batch_id == 2)
+
+
+def test_redelivered_positions_are_dropped_with_few_ranges(spark, scratch):
+    batches = [[(0, k) for k in range(100)] + [(1, 5)], [(0, k) for k in range(90, 200)] + [(1, 4), (1, 5)], [(1, 3), (0, 250), (0, 150), (2, 0)]]
+    done = set()
+    for batch_id, batch in enumerate(batches):
+        frame = spark.createDataFrame([("t", p, o, "x") for p, o in batch * 2], "topic string, partition int, offset long, value string")
+        for _ in range(2):  # a replay finds the same messages new
+            new = [(r.partition, r.offset) for r in first_deliveries(frame, batch_id, scratch).collect()]
+            assert sorted(new) == sorted(set(batch) - done)
+        done |= set(batch)
+    kept = spark.read.parquet(f"{scratch}/batch_id=2").select("partition", "first", "last").collect()
+    assert sorted(map(tuple, kept)) == [(0, 0, 199), (0, 250, 250), (1, 3, 5), (2, 0, 0)]
+
+
+@pytest.mark.parametrize("cuts", [[200], [70, 71, 200]])
+def test_live_rankings_count_until_a_window_closes(spark, scratch, cuts):
+    rnd = random.Random(2)
+    rows = [("t", 0, k, rnd.randint(1, 7), rnd.choice(["pv", "pv", "buy"]), 100 * k - rnd.choice([0, 0, 50, 4000, 9000])) for k in range(200)]
+    counts, latest, at = {}, None, 0
+    for batch_id, cut in enumerate(cuts):
+        batch = rows[at:cut]
+        land_rankings(spark.createDataFrame(batch + batch[:5], "topic string, partition int, offset long, item_id long, behavior string, ts long"), batch_id, scratch)
+        for *_, item, behavior, ts in batch:
+            for end in range(ts // 300 * 300 + 300, ts // 300 * 300 + 3601, 300):
+                if behavior == "pv" and (latest is None or end > latest):
+                    counts[end, item] = counts.get((end, item), 0) + 1
+        latest, at = max([row[-1] for row in batch] + ([] if latest is None else [latest])), cut
+    expected = []
+    for end in {end for end, _ in counts}:
+        best = sorted((-n, item) for (e, item), n in counts.items() if e == end)[:4]
+        expected += [(end * 1000, rank, item, -n) for rank, (n, item) in enumerate(best, 1)]
+    assert sorted(map(tuple, rankings(spark, scratch).collect())) == sorted(expected)
