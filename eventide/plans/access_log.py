@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.parsing import LOG_EVENT_COLUMNS, parse_access_log
 from eventide.functions.timefmt import utc_hour_label
-from eventide.operators.arrival import max_before
+from eventide.operators.arrival import max_before, running_aggregate
 from eventide.operators.lateness import counted_window_counts, is_late
 from eventide.operators.ranking import top_n_per_group
 from eventide.operators.windows import as_timestamps, sliding_counts, tumbling_counts
@@ -112,6 +112,27 @@ def hot_urls(events: DataFrame, n: int = 4, size_ms: int = 3_600_000, slide_ms:
     return ranked.select("window_end", "rank", "url", "requests")
 
 
+def search_success(events: DataFrame, wait_s: int = 1800, block_s: int = 3600) -> DataFrame:
+    """For each search term: searches, clients, and searches after which the client opened an item within ``wait_s`` seconds.
+
+    Requests are read backwards in time, so that the last item seen before a
+    search is the next one opened. Hours of a client are read apart and then
+    joined up, so that a busy client's requests are never in one task.
+    """
+    gets = events.where(F.col("type") == "get")
+    parts = F.when(F.col("url").startswith("/search?"), F.split(F.expr("substring(url, 9)"), "&"))
+    term = F.expr("substring(get(filter(parts, p -> startswith(p, 'q=') AND length(p) > 2), 0), 3)")
+    marked = gets.withColumn("parts", parts).select("ip", (-F.col("event_time")).alias("back"), term.alias("term"), F.col("url").startswith("/item/").alias("item"))
+    rows = (marked.where("item OR term IS NOT NULL").groupBy("ip", "back", "term").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("opened", F.when(F.col("term").isNull(), F.col("back"))))
+    # An item opened in the very moment of a search counts: nulls, the items, come first.
+    block = F.floor(F.col("back") / F.lit(1000 * block_s))
+    rows = running_aggregate(rows, "opened", "next", block, ["back", "term"], keys=["ip"], how="max", materialize=True).where("term IS NOT NULL")
+    led = F.coalesce(F.col("back") - F.col("next") <= F.lit(1000 * wait_s), F.lit(False))
+    clients = rows.groupBy("term", "ip").agg(F.sum("n").alias("searches"), F.sum(F.when(led, F.col("n")).otherwise(0)).alias("led"))
+    return clients.groupBy("term").agg(F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("clients"), F.sum("led").alias("led_to_item"))
+
+
 def top_ips_hourly(events: DataFrame, n: int = 4) -> DataFrame:
     """Top ``n`` client ips by requests in each UTC hour of event time, ties by ip (code point order).
 
@@ -174,6 +195,10 @@ def top_ips_hourly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_ips_hourly(access_log_parse(_lines(spark, base_dir)))
 
 
+def search_success_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return search_success(access_log_parse(_lines(spark, base_dir)))
+
+
 def access_log_hourly_pv_uv_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_pv_uv(access_log_parse(_lines(spark, base_dir)))
 
@@ -266,3 +291,13 @@ r AS (SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER B
              ip, requests FROM c)
 SELECT * FROM r WHERE rank <= 4
 """
+
+SEARCH_SUCCESS_SQL = f"""
+WITH g AS (SELECT ip, event_time, url FROM ({ACCESS_LOG_PARSE_SQL}) WHERE type = 'get'),
+s AS (SELECT ip, event_time, list_filter(string_split(url[9:], '&'), lambda p: starts_with(p, 'q=') AND length(p) > 2)[1][3:] AS term
+      FROM g WHERE starts_with(url, '/search?')),
+i AS (SELECT DISTINCT ip, event_time FROM g WHERE starts_with(url, '/item/')),
+r AS (SELECT term, s.ip, i.event_time - s.event_time <= 1800000 AS led FROM s ASOF LEFT JOIN i ON s.ip = i.ip AND s.event_time <= i.event_time)
+SELECT term, count(*) AS searches, count(DISTINCT ip) AS clients, count(*) FILTER (led) AS led_to_item
+FROM r WHERE term IS NOT NULL GROUP BY term
+"""

@@ -1,4 +1,4 @@
-"""Jobs over each shopper's behaviour: visits, view runs, funnels and joint purchases.
+"""Jobs over each shopper's behaviour: visits, view runs, funnels, joint purchases, suggestions and returning users.
 
 A heavy account may hold a large part of all rows. Orders within a user are
 therefore found in blocks of time (see ``operators.arrival``) and joined up at
@@ -7,9 +7,10 @@ the block borders, so that no task holds all rows of a user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from eventide.operators.arrival import running_aggregate, save_for_reuse
+from eventide.operators.ranking import top_n_per_group
 from eventide.sources.tables import read_table
 
 DAY_SECONDS = 86_400
@@ -98,6 +99,41 @@ def bought_together(behavior: DataFrame, basket_part: int = BASKET_PART) -> Data
     return both.join(held, "item_id").select("item_id", "other_item_id", "baskets", (F.col("baskets") / F.col("held")).alias("confidence"))
 
 
+def purchase_suggestions(behavior: DataFrame, n: int = 10) -> DataFrame:
+    """Up to ``n`` items for each buyer that buyers of the same items took along, the most reliable pairs first.
+
+    Of the items bought with one that a user owns, at most as many are owned as
+    the user owns in all. So only the first ``n`` and that many more can be
+    suggested, and a much-bought item's long list meets few of its buyers.
+    Lists are joined by level, the number of binary digits of a place.
+    """
+    level = lambda place: F.length(F.bin(place))
+    owned = save_for_reuse(behavior.where(F.col("behavior") == "buy").select("user_id", "item_id").distinct())
+    sizes = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("owned"))
+    wanted = owned.join(sizes, "user_id").select("user_id", "item_id", F.explode(F.sequence(F.lit(1), level(F.col("owned") + n))).alias("level"))
+    by_confidence = Window.partitionBy("item_id").orderBy(F.col("confidence").desc(), "other_item_id")
+    lists = bought_together(behavior).withColumn("level", level(F.row_number().over(by_confidence).cast("long")))
+    found = wanted.join(lists, ["item_id", "level"]).groupBy("user_id", F.col("other_item_id").alias("suggested")).agg(
+        F.max(F.struct("confidence", (-F.col("item_id")).alias("_first"), "item_id")).alias("best"))
+    new = found.join(owned.withColumnRenamed("item_id", "suggested"), ["user_id", "suggested"], "left_anti")
+    return top_n_per_group(new, ["user_id"], [F.col("best.confidence").desc(), F.col("suggested")], n).select(
+        "user_id", "rank", F.col("suggested").alias("item_id"), F.col("best.confidence").alias("score"), F.col("best.item_id").alias("because_item_id"))
+
+
+def user_retention(behavior: DataFrame) -> DataFrame:
+    """How many of the users who first came on a UTC day came on each later day, and their share.
+
+    Rows are reduced to a user's days first; no window holds more than one row for each day.
+    """
+    days = behavior.select("user_id", _day("ts").cast("int").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    users = days.withColumn("first", first).groupBy("first", "day").agg(F.count(F.lit(1)).alias("users"))
+    # All users of a cohort came on its first day, so that day has the most.
+    cohort = F.max("users").over(Window.partitionBy("first"))
+    return users.select(F.date_format(F.date_from_unix_date("first"), "yyyy-MM-dd").alias("cohort"),
+                        (F.col("day") - F.col("first")).alias("day_number"), "users", (F.col("users") / cohort).alias("share"))
+
+
 def user_sessions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_sessions(read_table(spark, base_dir, "user_behavior"))
 
@@ -114,6 +150,14 @@ def bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bought_together(read_table(spark, base_dir, "user_behavior"))
 
 
+def purchase_suggestions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchase_suggestions(read_table(spark, base_dir, "user_behavior"))
+
+
+def user_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return user_retention(read_table(spark, base_dir, "user_behavior"))
+
+
 # Reference SQL (DuckDB dialect) over a view named user_behavior.
 
 USER_SESSIONS_SQL = f"""
@@ -155,3 +199,20 @@ SELECT a.item_id, b.item_id AS other_item_id, count(*) AS baskets, count(*) / an
 FROM i a JOIN i b ON a.user_id = b.user_id AND a.day = b.day AND a.item_id <> b.item_id JOIN n ON n.item_id = a.item_id
 GROUP BY 1, 2
 """
+
+PURCHASE_SUGGESTIONS_SQL = f"""
+WITH o AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+s AS (SELECT o.user_id, p.other_item_id AS item_id, max(p.confidence) AS score, arg_min(p.item_id, (-p.confidence, p.item_id)) AS because_item_id
+      FROM o JOIN ({BOUGHT_TOGETHER_SQL}) p USING (item_id) ANTI JOIN o AS x ON x.user_id = o.user_id AND x.item_id = p.other_item_id GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank, item_id, score, because_item_id
+FROM s QUALIFY rank <= 10
+"""
+
+USER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, ts // 86400 AS day FROM user_behavior),
+f AS (SELECT user_id, min(day) AS first FROM d GROUP BY 1),
+n AS (SELECT first, count(*) AS n FROM f GROUP BY 1)
+SELECT strftime(make_timestamp(first * 86400000000), '%Y-%m-%d') AS cohort, CAST(day - first AS INTEGER) AS day_number,
+       count(*) AS users, count(*) / any_value(n) AS share
+FROM d JOIN f USING (user_id) JOIN n USING (first) GROUP BY first, day
+"""

@@ -9,11 +9,11 @@ import os
 import duckdb
 import pytest
 
-from eventide.plans import access_log, behavior, enrich, feeds, messages, roster, shoppers, words
+from eventide.plans import access_log, behavior, enrich, feeds, history, messages, roster, shoppers, words
 
 from .conftest import data_root
 
-MODULES = [access_log, behavior, enrich, feeds, messages, roster, shoppers, words]
+MODULES = [access_log, behavior, enrich, feeds, history, messages, roster, shoppers, words]
 TABLE_SETS = ["sf0.01", "odd"]
 
 
