@@ -184,6 +184,41 @@ def test_longer_lines_may_have_more_edits(spark):
     assert any(edits(a, b) > 15 for a, b in found)
 
 
+def test_narrowed_bands_find_the_same_lines(spark, monkeypatch):
+    rnd = random.Random(13)
+    lines = set()
+    for length in range(100, 125, 4):
+        line = "".join(rnd.choices("abcdé ", k=length))
+        for count in (0, 1, 4, 9, 10, 11):
+            chars = list(line)
+            for at in sorted(rnd.sample(range(length), count), reverse=True):
+                chars[at:at + rnd.randint(0, 1)] = rnd.choices("xyz", k=rnd.randint(0, 1))
+            lines.add("".join(chars))
+    lines = sorted(lines)
+    compared = line_dedup._lines(frame(spark, lines, extra=False), 20)
+    text = {r.key: r.line for r in compared.collect()}
+    monkeypatch.setattr(line_dedup, "HALVES_AT_ONCE", 200)
+    found = {tuple(sorted((text[r.a], text[r.b]))) for r in line_dedup.near_lines(compared, 10).collect()}
+    assert found == {(a, b) for i, a in enumerate(lines) for b in lines[i + 1:] if edits(a, b) <= 10}
+
+
+def test_few_lines_are_compared_that_only_share_words(spark, monkeypatch):
+    # Made-up lines of common words: nearly all share a short piece with many others, and none is near another.
+    rnd = random.Random(17)
+    words = ["".join(rnd.choices(["the", "an", "wa", "ter", "ing", "o", "re"], k=rnd.randint(1, 3))) for _ in range(60)]
+    lines = [" ".join(rnd.choices(words, k=100))[:200] for _ in range(600)]
+    compared, counts, verified = line_dedup._lines(frame(spark, lines, extra=False), 20), [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    assert line_dedup.near_lines(compared, 20, 10).count() == 0
+    print("compared", counts)
+    assert sum(counts) < 20_000
+
+
 def test_repeated_lines_are_dropped_after_the_first(spark):
     line, near = "a line that many documents share", "a line that many documents shared"
     docs = frame(spark, [f"{line}\nshort\n{line}", f"own words of this document\n{near}\nshort", line, None, ""])
