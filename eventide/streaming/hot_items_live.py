@@ -28,11 +28,12 @@ def _rank(counts: DataFrame, n: int) -> DataFrame:
 def land_rankings(messages: DataFrame, batch_id: int, target: str, n: int = 4, size_ms: int = 3_600_000, slide_ms: int = 300_000) -> None:
     """Count one micro-batch of decoded messages and write the rankings of the windows that close after it."""
     spark = messages.sparkSession
-    rows = first_deliveries(messages, batch_id, f"{target}/positions").withColumn("t", F.try_multiply("ts", F.lit(1000))).persist()
+    # Decoded once, for the clock, the positions and the counts.
+    rows = messages.select(*POSITION, "item_id", (F.col("behavior") == "pv").alias("viewed"), F.try_multiply("ts", F.lit(1000)).alias("t")).persist()
     open_before, clock = batch_before(spark, f"{target}/open", batch_id), batch_before(spark, f"{target}/clock", batch_id)
     before = None if clock is None else clock.first()["latest"]
     latest = max((t for t in (rows.agg(F.max("t")).first()[0], before) if t is not None), default=None)
-    views = rows.where(F.col("behavior") == "pv").withColumn("closed", F.lit(before).cast("long"))
+    views = first_deliveries(rows, batch_id, f"{target}/positions").where("viewed").withColumn("closed", F.lit(before).cast("long"))
     counts = counted_window_counts(views, ["item_id"], "t", "closed", size_ms, slide_ms, 1, count_col="view_count").drop("window_start")
     if open_before is not None:
         counts = (counts.unionByName(open_before.select("window_end", "item_id", "view_count"))

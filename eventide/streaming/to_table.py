@@ -37,7 +37,9 @@ def start_messages_to_table(spark: SparkSession, messages: DataFrame, target: st
                             available_now: bool = False):
     """Append decoded messages to ``target`` by column name, idempotently per micro-batch."""
     def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write(_to_target(first_deliveries(batch, batch_id, f"{checkpoint}/positions")), target, batch_id)
+        batch.unpersist()
 
     return start(decoded_positions(messages).writeStream.foreachBatch(land), checkpoint, trigger_seconds, available_now)
 
@@ -54,6 +56,8 @@ def start_raw_strings(spark: SparkSession, messages: DataFrame, target: str, che
                            F.make_valid_utf8(F.col("value").cast("string")).alias("value"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         write_batch(first_deliveries(batch, batch_id, f"{checkpoint}/positions"), target, batch_id)
+        batch.unpersist()
 
     return start(text.writeStream.foreachBatch(land), checkpoint, trigger_seconds, available_now)

@@ -8,7 +8,7 @@ import pytest
 from eventide.streaming.carts import land_carts, listed_carts
 from eventide.streaming.hot_items_live import land_rankings, rankings
 from eventide.streaming.log_firings import land_firings, landed_firings
-from eventide.streaming.positions import first_deliveries
+from eventide.streaming.positions import _known_blocks, first_deliveries, offset_ranges
 
 BASE = datetime(2026, 3, 2)
 SECONDS = [*range(1, 19), 2, 23, 3, 7]
@@ -92,6 +92,32 @@ def test_redelivered_positions_are_dropped_with_few_ranges(spark, scratch):
     assert sorted(map(tuple, kept)) == [(0, 0, 199), (0, 250, 250), (1, 3, 5), (2, 0, 0)]
 
 
+def test_each_message_is_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    kind = "topic string, partition int, offset long, item_id long, behavior string, ts long"
+    for batch_id in range(2):
+        rows = [("t", 0, k, 1, "pv", k) for k in range(100 * batch_id, 100 * batch_id + 100)]
+        land_rankings(spark.createDataFrame(rows, kind).mapInPandas(seen, kind), batch_id, scratch)
+    assert computed.value == 200
+
+
+def test_messages_meet_only_the_ranges_of_their_block(spark, scratch):
+    # Every second offset is missing, so that each message is a range of its own.
+    first = spark.range(0, 40_000, 2).selectExpr("'t' topic", "0 partition", "id offset")
+    assert first_deliveries(first, 0, scratch).count() == 20_000
+    again = spark.range(30_000, 50_000).selectExpr("'t' topic", "0 partition", "id offset")
+    assert first_deliveries(again, 1, scratch).count() == 15_000
+    assert _known_blocks(spark.read.parquet(f"{scratch}/batch_id=0"), offset_ranges(again)).count() == 5_000
+    long = spark.createDataFrame([("t", 0, 0, 10**12)], "topic string, partition int, first long, last long")
+    assert {(r["first"], r["last"]) for r in _known_blocks(long, offset_ranges(again)).collect()} == {(30_000, 49_999)}
+
+
 @pytest.mark.parametrize("cuts", [[200], [70, 71, 200]])
 def test_live_rankings_count_until_a_window_closes(spark, scratch, cuts):
     rnd = random.Random(2)
