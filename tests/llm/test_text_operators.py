@@ -219,6 +219,24 @@ def test_few_lines_are_compared_that_only_share_words(spark, monkeypatch):
     assert sum(counts) < 20_000
 
 
+def test_few_lines_are_compared_that_share_a_passage(spark, monkeypatch):
+    # Made-up lines: all begin with the same words, and the rest is of other letters in each.
+    rnd = random.Random(19)
+    lines = ["the water of the lake was as still as glass " + "".join(rnd.choices(rnd.sample("abcdefghijklmnoprstuvwé", 7), k=80)) for _ in range(400)]
+    lines.append(lines[0][:-5])
+    compared, counts, verified = line_dedup._lines(frame(spark, lines, extra=False), 20), [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    text = {r.key: r.line for r in compared.collect()}
+    found = {tuple(sorted((text[r.a], text[r.b]))) for r in line_dedup.near_lines(compared, 20, 10).collect()}
+    assert found == {(lines[-1], lines[0])}
+    assert sum(counts) < 8_000
+
+
 def test_repeated_lines_are_dropped_after_the_first(spark):
     line, near = "a line that many documents share", "a line that many documents shared"
     docs = frame(spark, [f"{line}\nshort\n{line}", f"own words of this document\n{near}\nshort", line, None, ""])
