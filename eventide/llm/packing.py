@@ -14,19 +14,21 @@ gives an empty result; columns other than the id and the text are ignored.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
-import struct
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from eventide.sources.tables import table_path
 
@@ -37,69 +39,89 @@ END_ID = 1
 SLACK_TOKENS = 8
 #: Sequences that one task packs at a time.
 TASK_ITEMS = 20_000
-CACHED_WORDS = 700_000
-TEXTS_AT_ONCE = 100
+CACHED_WORDS = 400_000
+#: Bytes of text whose words are encoded together.
+BYTES_AT_ONCE = 1 << 23
 #: Below this, letters are lower-cased and composed alike in every version of Unicode.
 LATIN_END = "\u0250"
 PIECE = "struct<doc_id: bigint, piece: int, start: bigint, length: bigint, ids_crc32: bigint>"
 
 
-#: What the vocabulary writes for a byte that is no printable Latin-1 character.
-_unprintable = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
-
-
-#: How the vocabulary splits a word, and what it writes for a byte that is no printable Latin-1 character.
+#: How the vocabulary splits a word, and what it writes for each byte but a space: printable Latin-1 characters stand for themselves.
 _split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 _unprintable = {byte: chr(256 + n) for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_written = "".join(_unprintable.get(byte, chr(byte)) if byte != 32 else " " for byte in range(256))
+_letters_only = re.compile(f"[{''.join(filter(str.isalpha, map(chr, range(ord(LATIN_END)))))}]+").fullmatch
 
 
 class WordEncoder:
     """Encodes texts with a vocabulary that ignores case and white space.
 
-    No token of it spans white space, or a letter and a punctuation mark. So each
-    word is encoded once, in lower case, and remembered as little-endian unsigned
-    32-bit ids. When enough words are remembered, the ids of further ones are kept
-    for one batch only: the frequent words come early.
+    No token of it spans white space, or a letter and a punctuation mark. So Arrow
+    splits many texts at once and numbers their different words. Each of these is
+    encoded once, in lower case, and remembered as little-endian unsigned 32-bit
+    ids. When enough words are remembered, the ids of further ones are kept for one
+    call only: the frequent words come early.
     """
 
     def __init__(self, vocabulary: str):
-        self.words: dict[bytes, bytes] = {b"": b""}
+        self.words: dict[str, bytes] = {"": b""}
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
-        self.model = self.tokenizer.model
-        self.ids = [struct.pack("<I", token) for token in range(self.tokenizer.get_vocab_size())]
-        self.marks = {mark: self._letters(mark.decode()) for mark in (b",", b".")}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode("utf-8").lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        words = list(chain.from_iterable(split))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Of parts that are split already, the last token of each is known by its ending.
+        self.parts = Tokenizer(self.tokenizer.model)
+        self.parts.pre_tokenizer = WhitespaceSplit()
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        ending = self.tokenizer.model.end_of_word_suffix
+        self.last[[token for part, token in self.parts.get_vocab().items() if part.endswith(ending)]] = True
+
+    def encode(self, texts: pa.Array) -> list[memoryview]:
+        """The ids of each text. None may be null."""
+        split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(texts), "\n", " "), " ")
+        words, edges = split.flatten().dictionary_encode(), np.append(0, np.cumsum(pc.list_value_length(split).to_numpy()))
+        del split  # as large as the texts
+        different = pc.binary_join(pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary), " ")
+        ids = pa.array(self._encoded(different[0].as_py().split(" ")), pa.large_binary())
+        _, places, data = ids.take(words.indices).buffers()
+        places = np.frombuffer(places, np.int64)[edges].tolist()
+        data = memoryview(data or b"")
+        encoded = [data[start:end] for start, end in zip(places, places[1:])]
+        for special in self.special:
+            for at in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)).tolist():
+                encoded[at] = memoryview(self._whole(texts[at].as_py()))
+        return encoded
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of different words."""
         ids = list(map(self.words.get, words))
-        # New words are encoded together, which leaves the model's tables in the processor's cache.
-        new: dict[bytes, bytes] = {}
-        for at in [at for at, known in enumerate(ids) if known is None]:
-            word = words[at]
-            if word not in new:
-                new[word] = self._letters(word.decode("ascii")) if word.isalpha() else self._parts(word)
-            ids[at] = new[word]
-        if len(self.words) + len(new) <= CACHED_WORDS:
-            self.words.update(new)
-        ends = accumulate(map(len, split))
-        return [self._whole(text) if self.special(text) else b"".join(ids[end - len(words):end])
-                for text, words, end in zip(texts, split, ends)]
-
-    def _parts(self, word: bytes) -> bytes:
-        text = word.decode("utf-8").lower()
-        mark = self.marks.get(word[-1:], b"")
-        stem = text[:-1] if mark else text
-        if stem.isalpha() and max(stem) < LATIN_END:
-            return self._letters(stem.encode("utf-8").decode("latin-1").translate(_unprintable)) + mark
-        if not text.isprintable() or max(text) >= LATIN_END:
-            return self._whole(word.decode("utf-8"))
-        return b"".join([self._letters(part.encode("utf-8").decode("latin-1").translate(_unprintable)) for part in _split(text)])
-
-    def _letters(self, part: str) -> bytes:
-        return b"".join([self.ids[token.id] for token in self.model.tokenize(part)])
+        new = [at for at, known in enumerate(ids) if known is None]
+        lower = " ".join([words[at] for at in new]).lower().split(" ")
+        stems = [word[:-1] if word.endswith((",", ".")) else word for word in lower]
+        letters = [_letters_only(stem) is not None for stem in stems]
+        split = {word: _split(word) for word, plain in zip(lower, letters) if not plain and word.isprintable() and max(word, default="") < LATIN_END}
+        wanted = {stem for stem, plain in zip(stems, letters) if plain}.union(",.", *split.values()).difference(self.words)
+        made = dict(zip(wanted, self._parts(list(wanted))))
+        for at, word, stem, plain in zip(new, lower, stems, letters):
+            if plain:
+                known = made.get(stem) or self.words[stem]
+                if stem is not word:
+                    known += made.get(word[-1]) or self.words[word[-1]]
+            elif word in split:
+                known = b"".join([made.get(part) or self.words[part] for part in split[word]])
+            else:
+                known = self._whole(words[at])
+            ids[at] = made[words[at]] = known
+        if len(self.words) + len(made) <= CACHED_WORDS:
+            self.words.update(made)
+        return ids
+
+    def _parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each part, all encoded in one call."""
+        text = codecs.charmap_decode(" ".join(parts).encode("utf-8"), "strict", _written)[0]
+        ids = np.array(self.parts.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -108,6 +130,16 @@ class WordEncoder:
 _encoders: dict[int, WordEncoder] = {}
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, about ``BYTES_AT_ONCE`` at a time."""
+    ends, start = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)), 0
+    while start < len(texts):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def tokenise(docs: DataFrame, vocabulary_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
              end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return the pieces of every document: ``doc_id, piece, start, length, ids_crc32``.
@@ -118,24 +150,27 @@ def tokenise(docs: DataFrame, vocabulary_file: str, sequence_tokens: int = SEQUE
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     end, step = np.array([end_id], dtype="<u4").tobytes(), 4 * sequence_tokens
 
-    @F.pandas_udf("array<struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(vocabulary.value)
         if key not in _encoders:
             _encoders[key] = WordEncoder(vocabulary.value)
-        for texts in batches:
-            rows = []
-            for first in range(0, len(texts), TEXTS_AT_ONCE):
-                for ids in _encoders[key].encode([text or "" for text in texts[first:first + TEXTS_AT_ONCE]]):
-                    ids += end
-                    parts = (ids[at:at + step] for at in range(0, len(ids), step))
-                    rows.append([{"piece": k, "start": k * sequence_tokens, "length": len(part) // 4,
-                                  "ids_crc32": zlib.crc32(part)} for k, part in enumerate(parts)])
-            yield pd.Series(rows, dtype=object)
-
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), pieces(F.col(text_col)).alias("pieces"))
-            .select("doc_id", F.inline("pieces")))
+        for batch in batches:
+            rows, found = 0, []
+            for texts in _slices(batch.column("text").fill_null("")):
+                for row, ids in enumerate(_encoders[key].encode(texts), rows):
+                    ids = b"".join((ids, end))
+                    for k, at in enumerate(range(0, len(ids), step)):
+                        part = ids[at:at + step]
+                        found.append((row, k, k * sequence_tokens, len(part) // 4, zlib.crc32(part)))
+                rows += len(texts)
+            row, piece, *numbers = np.array(found, np.int64).reshape(-1, 5).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+            .mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
 
 def best_fit(sizes: np.ndarray, room: int) -> list[list[int]]:

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -135,6 +136,20 @@ def test_simhash_groups(spark):
     assert {r.doc_id for r in simhash.keep_first(frame(spark, rows)).collect()} == set(label.values())
 
 
+def test_different_words_are_encoded_once_for_many_texts(monkeypatch):
+    # Made-up texts: odd spaces, marks, letters that change with their case, and a special token's name.
+    texts = ["", " a  b\tc\n", "Don't stop, it's 12.5%.., (we'll)", "x <|endoftext|> y", "\u0130stanbul \u00c5NGSTR\u00d6M \u212a e\u0301t\u00e9, \u00c9T\u00c9.",
+             "\u4e2d\u6587 \u5b57,  \u039f\u0394\u039f\u03a3,", "foo,, bar.. , x\x85y"] + ["some words, more words."] * 300
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE), encoding="utf-8") as file:
+        encoder, encoded = packing.WordEncoder(file.read()), []
+    parts = encoder._parts
+    monkeypatch.setattr(packing, "CACHED_WORDS", 0)
+    monkeypatch.setattr(encoder, "_parts", lambda new: encoded.extend(new) or parts(new))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(encoded) == len(set(encoded)) and {"some", "words", "more"} <= set(encoded)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, c in enumerate(a, 1):
