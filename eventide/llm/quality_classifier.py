@@ -70,18 +70,19 @@ def train(texts: Sequence[str], labels: Sequence[int], epochs: int = 5, rate: fl
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype("float32")
     layer, bias = np.zeros((DIMENSIONS, 2), "float32"), np.zeros(2, "float32")
-    known: dict[str, list[int]] = {}
+    # As bytes, the rows of all different words take up a fraction of what lists of numbers would.
+    known: dict[str, bytes] = {}
+    again = np.int32(REPEATED).tobytes()
     bags = []
     for text in texts:
-        rows: list[int] = []
         words = text.split()
         for word in words:
             if word not in known:
-                known[word] = features(word)
-            rows += known[word]
-        rows += [REPEATED] * repeats(words)
-        ids, counts = np.unique(np.array(rows, dtype=np.int32), return_counts=True)
+                known[word] = np.array(features(word), np.int32).tobytes()
+        rows = np.frombuffer(b"".join(map(known.__getitem__, words)) + again * repeats(words), np.int32)
+        ids, counts = np.unique(rows, return_counts=True)
         bags.append((ids, (counts / (len(rows) + PADDING)).astype("float32")))
+    del known
     truth = np.eye(2, dtype="float32")[np.asarray(labels, dtype=int)]
     steps, done = epochs * len(texts), 0
     for _ in range(epochs):

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventide.llm import byte_bpe, licenses, line_dedup, packing, quality_classifier, quality_rules, simhash
+from eventide.llm import byte_bpe, licenses, line_dedup, packing, quality_classifier, quality_rules, simhash, substring_index
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -252,6 +253,31 @@ def test_few_lines_are_compared_that_share_a_passage(spark, monkeypatch):
     assert sum(counts) < 8_000
 
 
+def test_a_filter_reaches_the_driver_in_pieces(spark, monkeypatch):
+    peaks = []
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, table: peaks.append((tracemalloc.get_traced_memory()[1], table.nbytes)))
+    parts = spark.range(1000).select(F.xxhash64("id").alias("part"))
+    tracemalloc.start()
+    try:
+        substring_index.looked_up(parts)
+    finally:
+        tracemalloc.stop()
+    [(peak, size)] = peaks
+    assert peak < 1.5 * size
+
+
+def test_training_remembers_words_in_little_memory():
+    # Made-up texts in which no word occurs twice.
+    texts = [" ".join(f"word{text:03}x{number:05}" for number in range(1000)) for text in range(60)]
+    tracemalloc.start()
+    try:
+        quality_classifier.train(texts, [0, 1] * 30, epochs=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6
+
+
 def test_repeated_lines_are_dropped_after_the_first(spark):
     line, near = "a line that many documents share", "a line that many documents shared"
     docs = frame(spark, [f"{line}\nshort\n{line}", f"own words of this document\n{near}\nshort", line, None, ""])
