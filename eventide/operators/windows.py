hot_items: work out sliding counts once per run of windows

Symptom: hot_items spent most of its time after the read, in the one stage that expands item counts into their 12 windows.
Evidence: that stage took 49 of 55 JVM CPU seconds on 4.6 million rows. It expanded 3.6 million counts to 43 million rows, then summed them in two hash aggregates in a row.
Fix: a count changes only when a 5-minute bucket enters or leaves the window. A running sum over those changes gives it for each run of windows, and the expanded rows are final and aren't aggregated again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 572 s, shuffle 0.83 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 4665 -> 2100 s, shuffle 4.71 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 2047 -> 738 MB; with hot keys, at 1 GB of input CPU 890 -> 466 s, shuffle 0.83 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -4,19 +4,19 @@ Windows are aligned to the epoch and half-open, [start, start + size). A
 sliding window of ``size`` starting every ``slide`` holds each instant in
 ``size / slide`` windows.
 
-Counting in sliding windows is done in two aggregation steps: rows are first
-counted per (key, slide bucket), which collapses repeats and hot keys before
-any fan-out, and only those partial counts are expanded into their windows and
-summed. The expansion therefore multiplies the number of distinct
-(key, bucket) pairs, not the number of input rows, and it runs after the
-partial counts are gathered by key, so the expanded rows are never shuffled.
+Counting in sliding windows starts from counts per (key, slide bucket), which
+collapse repeats and hot keys before any fan-out. A key's count changes only
+when one of its buckets enters or leaves the window, so it is worked out once
+for each run of windows between two such changes. The runs are then expanded
+into windows: each row appears once, with its final count, and needs neither a
+second aggregation nor a shuffle, as each key's buckets were gathered first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventide.functions.timefmt import floor_to
 
@@ -34,6 +34,22 @@ def window_starts(t_ms: Column, size_ms: int, slide_ms: int) -> Column:
     return F.sequence(last - F.lit(size_ms - slide_ms), last, F.lit(slide_ms))
 
 
+def _count_runs(partial: DataFrame, keys: Sequence[str], size_ms: int) -> DataFrame:
+    """Rows (*keys, _from, _to, _n): ``_n`` rows lie in each window that starts in [_from, _to).
+
+    ``partial`` has one row per key and bucket: its count ``_n``, and ``_first``, the
+    first window start that holds it. It leaves the windows ``size_ms`` later.
+    """
+    changes = partial.select(*keys, F.inline(F.array(
+        F.struct(F.col("_first").alias("_from"), F.col("_n").alias("_change")),
+        F.struct((F.col("_first") + F.lit(size_ms)).alias("_from"), (-F.col("_n")).alias("_change")))))
+    # Changes at the same moment are peers: each sees their full sum, and all but the last have no length.
+    by_time = Window.partitionBy(*keys).orderBy("_from")
+    return (changes.select(*keys, "_from", F.lead("_from").over(by_time).alias("_to"),
+                           F.sum("_change").over(by_time).alias("_n"))
+                   .where((F.col("_to") > F.col("_from")) & (F.col("_n") > 0)))
+
+
 def sliding_counts(df: DataFrame, keys: Sequence[str], t_ms: str, size_ms: int, slide_ms: int,
                    count_col: str = "cnt", weight: str | None = None) -> DataFrame:
     """Rows (window_start, window_end, *keys, count) for every window with rows.
@@ -43,18 +59,23 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], t_ms: str, size_ms: int,
     keys = list(keys)
     bucketed = df.select(*keys, floor_to(F.col(t_ms), slide_ms).alias("_bucket"),
                          (F.col(weight) if weight else F.lit(1)).alias("_w"))
-    partial = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_n"))
+    partial = (bucketed.where(F.col("_bucket").isNotNull())
+                       .groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_n"))
+                       .withColumn("_first", F.col("_bucket") - F.lit(size_ms - slide_ms)))
     if keys:
-        # Gather each key's bucket counts (one row per key and bucket) in one task:
-        # the fan-out into windows and the per-window sum then run in that task
-        # with no second shuffle, since hash partitioning on the keys already
-        # clusters (window, keys). The partition count is explicit so that
-        # adaptive execution, seeing only the small pre-fan-out input, does not
-        # coalesce the fan-out into a few tasks.
+        # Gather each key's buckets in one task, where they fan out with no second
+        # shuffle. The partition count is explicit so that adaptive execution, seeing
+        # only the small pre-fan-out input, does not coalesce the fan-out into a few tasks.
         partial = partial.repartition(fanout_partitions(df), *keys)
-    starts = F.sequence(F.col("_bucket") - F.lit(size_ms - slide_ms), F.col("_bucket"), F.lit(slide_ms))
-    expanded = partial.select(*keys, "_n", F.explode(starts).alias("window_start"))
-    out = expanded.groupBy("window_start", *keys).agg(F.sum("_n").cast("long").alias(count_col))
+    if keys and weight is None:
+        runs = _count_runs(partial, keys, size_ms)
+        starts = F.sequence(F.col("_from"), F.col("_to") - F.lit(slide_ms), F.lit(slide_ms))
+        out = runs.select(*keys, F.explode(starts).alias("window_start"), F.col("_n").alias(count_col))
+    else:
+        # Without keys there are few buckets. Weights may be null or cancel out, so each window sums its own.
+        starts = F.sequence(F.col("_first"), F.col("_bucket"), F.lit(slide_ms))
+        expanded = partial.select(*keys, "_n", F.explode(starts).alias("window_start"))
+        out = expanded.groupBy("window_start", *keys).agg(F.sum("_n").cast("long").alias(count_col))
     return out.select("window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"), *keys, count_col)
 
 

@@ -309,6 +309,24 @@ def test_user_aggregate_matches_builtin_count(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_sliding_counts_on_odd_rows(spark):
+    """Null keys form a group, null times none; repeats, gaps, full hours apart and times before 1970 count as they are."""
+    from eventide.operators.windows import sliding_counts
+
+    size, slide = 60, 5
+    rows = [("a", t) for t in (0, 0, 0, 4, 5, 59, 60, 64, 120, 300, -1, -61)] + [("b", 7), ("b", 67), (None, 7), (None, 7), (None, None), ("c", None)]
+    expected = collections.Counter((t // slide * slide - k * slide, key) for key, t in rows if t is not None for k in range(size // slide))
+    df = spark.createDataFrame(rows, "k string, t long")
+    got = sliding_counts(df, ["k"], "t", size, slide).collect()
+    assert {(r.window_start, r.k): r.cnt for r in got} == expected and len(got) == len(expected)
+    assert all(r.window_end == r.window_start + size for r in got)
+    # Weights that are null or cancel out leave their windows in place.
+    weighted = spark.createDataFrame([("a", 0, 2), ("a", 1, -2), ("b", 0, None)], "k string, t long, w int")
+    sums = {(r.k, r.cnt) for r in sliding_counts(weighted, ["k"], "t", size, slide, weight="w").collect()}
+    assert sums == {("a", 0), ("b", None)}
+    assert sliding_counts(df.where("false"), ["k"], "t", size, slide).count() == 0
+
+
 def test_small_column_jobs(spark, scratch):
     from eventide.functions.parsing import parse_roster
     from eventide.functions.timefmt import millis_to_seconds, stamp_arrival

@@ -36,6 +36,12 @@ def test_sliding_counts_expand_without_a_second_shuffle(spark):
     assert any(h.startswith("item_id#") and "_bucket" not in h for h in hashed)
 
 
+def test_sliding_counts_are_final_when_they_expand(spark):
+    plan = _plan(behavior.hot_items_job(spark, _base()))
+    # Only the counts per item and bucket are aggregated, in part and in full; no window is summed again.
+    assert len(re.findall(r"^\(\d+\) HashAggregate", plan, re.M)) == 2
+
+
 def test_message_dedup_is_a_hash_aggregate(spark):
     plan = _plan(messages.kafka_replay_dedup_job(spark, _base()))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
