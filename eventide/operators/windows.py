hot_items_per_category: gather bucket counts by category, not expanded windows

Symptom: hot_items_per_category wrote and read 572 MB of shuffle for a table of 0.06 GB.
Evidence: 458 MB of it were counts already expanded into their 12 windows, sent to be ranked by window and category. Most categories have only a few items in an hour, so the limit of four ranks before that shuffle removed almost nothing.
Fix: the counts per item and 5 minutes are gathered by category and by spans of four hours, then expanded and ranked in the same tasks. The spans deal a large category to many tasks, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1834 -> 909 s, shuffle 6.08 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 604 MB; at 6 GB of input CPU 8283 -> 3092 s, shuffle 26.79 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 2181 -> 604 MB; with hot keys, at 1 GB of input CPU 1591 -> 830 s, shuffle 5.37 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 738 MB.

@@ -21,6 +21,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from eventide.functions.timefmt import floor_to
 
 
+# Window sizes in a span of windows that one task ranks for a group: shorter spans deal
+# a large group to more tasks, longer ones copy fewer bucket counts into two spans.
+SPAN_SIZES = 4
+
+
 def fanout_partitions(df: DataFrame) -> int:
     """Partitions for a stage whose output is much larger than its input: the session's shuffle partitions."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,24 +56,41 @@ def _count_runs(partial: DataFrame, keys: Sequence[str], size_ms: int) -> DataFr
 
 
 def sliding_counts(df: DataFrame, keys: Sequence[str], t_ms: str, size_ms: int, slide_ms: int,
-                   count_col: str = "cnt", weight: str | None = None) -> DataFrame:
+                   count_col: str = "cnt", weight: str | None = None, near: Sequence[str] = ()) -> DataFrame:
     """Rows (window_start, window_end, *keys, count) for every window with rows.
 
     ``weight`` names a column of row multiplicities (default: each row counts once).
+
+    ``near`` names some of the keys, for a ranking of the counts that agree on them:
+    these meet in one task for each span of windows. The rows then also have that
+    ``span``, and grouping them by (*near, window, span) takes no further shuffle.
     """
-    keys = list(keys)
+    if near and weight is not None:
+        raise ValueError("near keys need counts without weights")
+    keys, span_ms = list(keys), SPAN_SIZES * size_ms
     bucketed = df.select(*keys, floor_to(F.col(t_ms), slide_ms).alias("_bucket"),
                          (F.col(weight) if weight else F.lit(1)).alias("_w"))
     partial = (bucketed.where(F.col("_bucket").isNotNull())
                        .groupBy(*keys, "_bucket").agg(F.sum("_w").alias("_n"))
                        .withColumn("_first", F.col("_bucket") - F.lit(size_ms - slide_ms)))
+    gathered_by, partitions = keys, fanout_partitions(df)
+    if near:
+        # A bucket counts in the windows of one span, or of two where they meet.
+        spans = F.sequence(floor_to("_first", span_ms), floor_to("_bucket", span_ms), F.lit(span_ms))
+        partial = partial.select("*", F.explode(spans).alias("span"))
+        gathered_by, keys = ["span", *near], ["span", *keys]
+        partitions *= 2  # these tasks also sort what they expand, to rank it
     if keys:
         # Gather each key's buckets in one task, where they fan out with no second
         # shuffle. The partition count is explicit so that adaptive execution, seeing
         # only the small pre-fan-out input, does not coalesce the fan-out into a few tasks.
-        partial = partial.repartition(fanout_partitions(df), *keys)
+        partial = partial.repartition(partitions, *gathered_by)
     if keys and weight is None:
         runs = _count_runs(partial, keys, size_ms)
+        if near:
+            runs = (runs.withColumn("_from", F.greatest("_from", "span"))
+                        .withColumn("_to", F.least("_to", F.col("span") + F.lit(span_ms)))
+                        .where(F.col("_from") < F.col("_to")))
         starts = F.sequence(F.col("_from"), F.col("_to") - F.lit(slide_ms), F.lit(slide_ms))
         out = runs.select(*keys, F.explode(starts).alias("window_start"), F.col("_n").alias(count_col))
     else:

@@ -24,16 +24,17 @@ def _behavior(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def item_view_counts_sliding(behavior: DataFrame, size_ms: int = HOUR_MS, slide_ms: int = FIVE_MIN_MS,
-                             keys=("item_id",), view_value: str = VIEW) -> DataFrame:
+                             keys=("item_id",), view_value: str = VIEW, near=()) -> DataFrame:
     """Views per item in every sliding window: (window_end ms, *keys, view_count).
 
     Only rows whose behavior equals ``view_value`` exactly count (case and
-    spaces matter); repeated rows count each time.
+    spaces matter); repeated rows count each time. ``near`` keys gather
+    the counts for a ranking, as in ``sliding_counts``; the rows then begin with their ``span``.
     """
     views = (behavior.where(F.col("behavior") == F.lit(view_value))
                      .select(*keys, seconds_to_millis("ts").alias("t_ms")))
-    counts = sliding_counts(views, list(keys), "t_ms", size_ms, slide_ms, count_col="view_count")
-    return counts.select("window_end", *keys, "view_count")
+    counts = sliding_counts(views, list(keys), "t_ms", size_ms, slide_ms, count_col="view_count", near=near)
+    return counts.select(*(["span"] if near else []), "window_end", *keys, "view_count")
 
 
 def hot_items(behavior: DataFrame, n: int = TOP_N, size_ms: int = HOUR_MS, slide_ms: int = FIVE_MIN_MS,
@@ -52,8 +53,9 @@ def hot_items_per_category(behavior: DataFrame, n: int = TOP_N, size_ms: int = H
                            slide_ms: int = FIVE_MIN_MS) -> DataFrame:
     """Top ``n`` items of each category in every sliding window; null categories are dropped."""
     known = behavior.where(F.col("category_id").isNotNull())
-    counts = item_view_counts_sliding(known, size_ms, slide_ms, keys=("category_id", "item_id"))
-    ranked = top_n_per_group(counts, ["window_end", "category_id"],
+    counts = item_view_counts_sliding(known, size_ms, slide_ms, keys=("category_id", "item_id"),
+                                      near=["category_id"])
+    ranked = top_n_per_group(counts, ["category_id", "window_end", "span"],
                              [F.col("view_count").desc(), F.col("item_id")], n)
     return ranked.select("window_end", "category_id", "rank", "item_id", "view_count")
 

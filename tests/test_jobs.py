@@ -53,6 +53,22 @@ def test_hot_items_sample(spark):
                     "No 2: item_id=2244074 views=2\nNo 3: item_id=3611281 views=1")
 
 
+def test_hot_items_per_category_across_spans(spark):
+    """Windows over the border of two spans, repeats, ties and a null category, against a count of every window."""
+    t0 = T0 // 14_400 * 14_400  # where a span begins
+    rows = [(u, item, cat, "pv", t0 + 60 * minute) for u, (item, cat, minute) in enumerate(
+        [(i, 1, m) for i in range(1, 7) for m in range(-70, 80, 7 + i)] + [(9, 2, -5), (9, 2, -5), (8, 2, 0), (8, 2, 239), (7, None, 0), (1, 2, -1)])]
+    counts = collections.defaultdict(collections.Counter)
+    for _, item, cat, _, ts in rows:
+        for k in range(12):
+            if cat is not None:
+                counts[(ts // 300 * 300 + 3600 - 300 * k) * 1000, cat][item] += 1
+    expected = {(end, cat, rank, item, n) for (end, cat), c in counts.items()
+                for rank, (item, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:4], 1)}
+    got = [tuple(r) for r in behavior.hot_items_per_category(spark.createDataFrame(rows, BEHAVIOR)).collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+
 def test_hourly_pv_uv_sample(spark):
     got = sorted(tuple(r) for r in behavior.hourly_pv_uv(_behavior_sample(spark).where("user_id < 50")).collect())
     assert got == [("2017-11-26 01:00", 9, 9), ("2017-11-26 02:00", 1, 1)]

@@ -42,6 +42,14 @@ def test_sliding_counts_are_final_when_they_expand(spark):
     assert len(re.findall(r"^\(\d+\) HashAggregate", plan, re.M)) == 2
 
 
+def test_category_ranking_never_shuffles_expanded_windows(spark):
+    plan = _plan(behavior.hot_items_per_category_job(spark, _base()))
+    hashed = re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan)
+    assert len(hashed) == 2 and not any("window_" in h for h in hashed)
+    # A category is dealt to several tasks, by span of windows.
+    assert re.match(r"span#\d+L, category_id#\d+, ", hashed[1])
+
+
 def test_message_dedup_is_a_hash_aggregate(spark):
     plan = _plan(messages.kafka_replay_dedup_job(spark, _base()))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
